@@ -69,6 +69,15 @@ def timestamp_window_start(ts: str | Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, size))
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3_600, "day": 86_400}
+
+
+def duration_seconds(duration: str) -> int:
+    """Seconds in a duration string such as ``"5 minutes"`` or ``"1 hour"``."""
+    amount, unit = duration.split()
+    return int(amount) * _UNIT_SECONDS[unit.rstrip("s")]
+
+
 def to_utc(instant: datetime | str) -> datetime:
     """An instant with any UTC offset, as an aware UTC datetime.
 
