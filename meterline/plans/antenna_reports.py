@@ -85,8 +85,8 @@ def run_antenna_status_hour(
             ERRORS_TABLE: f"{tables_root}/{ERRORS_TABLE}",
             PERCENT_TABLE: f"{tables_root}/{PERCENT_TABLE}",
         }
-        replace_partitions(errors, paths[ERRORS_TABLE], ["batch_hour"])
-        replace_partitions(shares, paths[PERCENT_TABLE], ["batch_hour"])
+        replace_partitions(errors.coalesce(1), paths[ERRORS_TABLE], ["batch_hour"])
+        replace_partitions(shares.coalesce(1), paths[PERCENT_TABLE], ["batch_hour"])
     finally:
         rows.unpersist()
     return paths
@@ -107,7 +107,9 @@ def antenna_status_hourly_job(
     paths = run_antenna_status_hour(
         read_antenna_status(spark, tables_dir), read_antennas(spark, tables_dir), root, hour
     )
-    errors = spark.read.parquet(paths[ERRORS_TABLE]).select(
+    errors = spark.read.schema(
+        "model string, version string, antennas_num bigint, date timestamp, batch_hour string"
+    ).parquet(paths[ERRORS_TABLE]).select(
         F.lit(ERRORS_TABLE).alias("table"),
         "date",
         "model",
@@ -118,7 +120,9 @@ def antenna_status_hourly_job(
         F.lit(None).cast("double").alias("disable"),
         F.lit(None).cast("double").alias("error"),
     )
-    shares = spark.read.parquet(paths[PERCENT_TABLE]).select(
+    shares = spark.read.schema(
+        "date timestamp, id string, enable double, disable double, error double, batch_hour string"
+    ).parquet(paths[PERCENT_TABLE]).select(
         F.lit(PERCENT_TABLE).alias("table"),
         "date",
         F.lit(None).cast("string").alias("model"),

@@ -27,15 +27,28 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_COLUMNS)
 
 
-def hour_predicate(instant: datetime | str) -> Column:
-    """Equalities on the partition columns for the UTC hour holding ``instant``."""
+Hour = datetime | str | tuple[int, int, int, int]
+
+
+def _fields(hour: Hour) -> dict[str, int]:
+    if isinstance(hour, tuple):
+        return dict(zip(PARTITION_COLUMNS, hour))
+    return hour_fields(hour)
+
+
+def hour_predicate(hour: Hour) -> Column:
+    """Equalities on the partition columns for one hour.
+
+    ``hour`` is an instant with any UTC offset (its UTC hour is meant) or a
+    (year, month, day, hour) tuple of partition values.
+    """
     cond = F.lit(True)
-    for name, value in hour_fields(instant).items():
+    for name, value in _fields(hour).items():
         cond = cond & (F.col(name) == F.lit(value))
     return cond
 
 
-def hours_predicate(hours: list[datetime | str]) -> Column:
+def hours_predicate(hours: list[Hour]) -> Column:
     """Rows filed under any of ``hours``."""
     cond = F.lit(False)
     for h in hours:
