@@ -16,6 +16,7 @@ from meterline.session import run_folder
 from meterline.sinks.jdbc import write_jdbc
 from meterline.sinks.tables import replace_table
 from meterline.sources.tables import read_users
+from meterline.sources.users import refresh_live_users
 
 
 def load_users(
@@ -28,14 +29,18 @@ def load_users(
 ) -> DataFrame:
     """Write the loadable users to a Parquet path and/or a JDBC table.
 
-    Conflicting ids go to ``conflicts_path`` when given. Returns the loaded
-    rows (read back from the Parquet target when there is one).
+    Conflicting ids go to ``conflicts_path`` when given. After replacing the
+    Parquet target, live queries joining it (see
+    :func:`meterline.sources.users.read_live_users`) switch to the new rows at
+    their next micro-batch. Returns the loaded rows (read back from the
+    Parquet target when there is one).
     """
     loaded = loadable_users(users)
     if conflicts_path:
         replace_table(user_id_conflicts(users), conflicts_path)
     if target_path:
         replace_table(loaded, target_path)
+        refresh_live_users(users.sparkSession, target_path)
         loaded = users.sparkSession.read.parquet(target_path)
     if jdbc_url and jdbc_table:
         write_jdbc(loaded, jdbc_url, jdbc_table, jdbc_options, mode="overwrite")

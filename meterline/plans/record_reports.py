@@ -30,7 +30,7 @@ def _json_text(field: str) -> str:
     )
 
 
-_DECODED = f"""
+DECODED_RECORDS_SQL = f"""
 SELECT "partition", "offset", timestamp AS broker_time, s AS value_text,
        {_json_long('timestamp')}, {_json_text('id')}, {_json_text('antenna_id')},
        {_json_long('bytes')}, {_json_text('app')}
@@ -40,10 +40,10 @@ FROM (
 )
 """
 
-DECODE_USAGE_MESSAGES_SQL = f"SELECT timestamp, id, antenna_id, bytes, app FROM ({_DECODED})"
+DECODE_USAGE_MESSAGES_SQL = f"SELECT timestamp, id, antenna_id, bytes, app FROM ({DECODED_RECORDS_SQL})"
 
 UNDECODABLE_USAGE_MESSAGES_SQL = f"""
-SELECT "partition", "offset", broker_time, value_text FROM ({_DECODED})
+SELECT "partition", "offset", broker_time, value_text FROM ({DECODED_RECORDS_SQL})
 WHERE timestamp IS NULL AND id IS NULL AND antenna_id IS NULL AND bytes IS NULL AND app IS NULL
 """
 
