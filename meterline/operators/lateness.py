@@ -91,3 +91,30 @@ def late_rows_by_rollup(
     return totals.selectExpr(f"stack({len(rollups)}, {pairs}) AS (rollup, dropped_rows)").select(
         "rollup", F.col("dropped_rows").cast("bigint")
     )
+
+
+def lateness_by_broker_hour(messages: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Per broker hour: how far event time trails arrival, to size a watermark delay.
+
+    Columns: date (broker hour start), records, timed_records (records with a
+    usable event time), late_over_delay and late_over_hour (arrived more than
+    ``delay`` or an hour after their event time), ahead (event time after
+    arrival, from clocks running fast) and max_lag_seconds (whole seconds).
+    """
+    events = decode_messages(
+        messages.select(F.col("timestamp").alias("broker_time"), "value"), keep=["broker_time"]
+    )
+    lag = F.unix_micros("broker_time") - F.unix_micros(event_time("timestamp"))
+    limit = duration_seconds(delay) * 1_000_000
+    return (
+        events.select(timestamp_window_start("broker_time", 3600).alias("date"), lag.alias("lag"))
+        .groupBy("date")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count("lag").alias("timed_records"),
+            F.count(F.when(F.col("lag") > limit, 1)).alias("late_over_delay"),
+            F.count(F.when(F.col("lag") > 3_600_000_000, 1)).alias("late_over_hour"),
+            F.count(F.when(F.col("lag") < 0, 1)).alias("ahead"),
+            F.floor(F.max("lag") / 1_000_000).cast("bigint").alias("max_lag_seconds"),
+        )
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators.decode import decode_messages, undecodable_messages
+from meterline.operators.lateness import lateness_by_broker_hour
 from meterline.session import run_folder
 from meterline.sources.tables import read_messages
 
@@ -53,3 +54,24 @@ def undecodable_usage_messages(spark: SparkSession, tables_dir: str) -> DataFram
     path = f"{run_folder(spark, 'quarantine')}/undecodable_usage_messages"
     undecodable_messages(read_messages(spark, tables_dir)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def record_lateness_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker hour, records arriving late or ahead of their event time."""
+    return lateness_by_broker_hour(read_messages(spark, tables_dir))
+
+
+RECORD_LATENESS_BY_HOUR_SQL = f"""
+WITH d AS (
+  SELECT epoch_us(broker_time) - epoch_us(broker_time) % 3600000000 AS h,
+         epoch_us(broker_time) - CASE WHEN timestamp BETWEEN -9223372036854 AND 9223372036854
+                                      THEN timestamp * 1000000 END AS lag
+  FROM ({DECODED_RECORDS_SQL})
+)
+SELECT make_timestamp(h) AS date, count(*) AS records, count(lag) AS timed_records,
+       count(*) FILTER (WHERE lag > 60000000) AS late_over_delay,
+       count(*) FILTER (WHERE lag > 3600000000) AS late_over_hour,
+       count(*) FILTER (WHERE lag < 0) AS ahead,
+       CAST(floor(max(lag) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM d GROUP BY h
+"""

@@ -17,6 +17,7 @@ from meterline.operators.checks import rollup_consistency
 from meterline.operators.enrich import enrich_with_users
 from meterline.operators.quota import exceeders, quota_verdicts
 from meterline.operators.rollups import bytes_by_email, bytes_by_key, joined_usage
+from meterline.operators.skew import heavy_users
 from meterline.sources.archive import null_partition_rows, select_hour
 from meterline.sources.tables import read_usage_archive, read_users
 from meterline.functions.time import hour_fields
@@ -154,3 +155,15 @@ ARCHIVE_NULL_PARTITION_ROWS_SQL = """
 SELECT timestamp, id, antenna_id, bytes, app FROM usage_archive
 WHERE year IS NULL OR month IS NULL OR day IS NULL OR hour IS NULL
 """
+
+
+def hot_users_by_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users holding at least 1% of archived events: id, events, share."""
+    return heavy_users(read_usage_archive(spark, tables_dir), 0.01)
+
+
+HOT_USERS_BY_SHARE_SQL = """
+WITH c AS (SELECT id, count(*) AS events FROM usage_archive WHERE id IS NOT NULL GROUP BY id)
+SELECT id, events, CAST(events AS DOUBLE) / (SELECT count(*) FROM usage_archive) AS share
+FROM c WHERE CAST(events AS DOUBLE) / (SELECT count(*) FROM usage_archive) >= 0.01
+"""
