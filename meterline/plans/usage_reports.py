@@ -31,9 +31,19 @@ _HOUR_START = "make_timestamp((a.timestamp - (a.timestamp % 3600 + 3600) % 3600)
 _KNOWN_TIME = "a.timestamp BETWEEN -9223372036854 AND 9223372036854"
 
 
+# Users above this share of events get their join salted.
+HOT_USER_SHARE = 0.01
+
+
 def enrich_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived events joined to their customer rows (name, email, quota)."""
-    return enrich_with_users(read_usage_archive(spark, tables_dir), read_users(spark, tables_dir))
+    """Archived events joined to their customer rows (name, email, quota).
+
+    Users holding at least 1% of events are found first (a count per id, which
+    reads only that column), and their part of the join is salted.
+    """
+    archive = read_usage_archive(spark, tables_dir)
+    hot = [r["id"] for r in heavy_users(archive, HOT_USER_SHARE).select("id").collect()]
+    return enrich_with_users(archive, read_users(spark, tables_dir), hot_ids=hot)
 
 
 ENRICH_USAGE_SQL = """
@@ -159,7 +169,7 @@ WHERE year IS NULL OR month IS NULL OR day IS NULL OR hour IS NULL
 
 def hot_users_by_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users holding at least 1% of archived events: id, events, share."""
-    return heavy_users(read_usage_archive(spark, tables_dir), 0.01)
+    return heavy_users(read_usage_archive(spark, tables_dir), HOT_USER_SHARE)
 
 
 HOT_USERS_BY_SHARE_SQL = """

@@ -46,9 +46,16 @@ class LiveJobLayout:
         return f"{self.root}/checkpoints/{name}"
 
 
-def enriched_stream(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """Decoded records of known users, with name, email and quota."""
-    return enrich_with_users(decode_messages(messages), users)
+def enriched_stream(
+    messages: DataFrame, users: DataFrame, hot_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """Decoded records of known users, with name, email and quota.
+
+    ``hot_ids`` salts the join for users known to be heavy (for example from
+    the archive's hot-user report), which matters when the customer table is
+    too large to broadcast.
+    """
+    return enrich_with_users(decode_messages(messages), users, hot_ids=hot_ids)
 
 
 def start_live_job(
@@ -62,6 +69,7 @@ def start_live_job(
     jdbc_url: str | None = None,
     jdbc_options: dict[str, str] | None = None,
     console: bool = False,
+    hot_ids: Sequence[str] | None = None,
 ) -> list[StreamingQuery]:
     """Start the job's queries; returns them (already finished with ``available_now``).
 
@@ -70,7 +78,7 @@ def start_live_job(
     id in ``batch_id``). ``console`` adds a console query per rollup.
     """
     layout = LiveJobLayout(root)
-    enriched = enriched_stream(messages, users)
+    enriched = enriched_stream(messages, users, hot_ids)
     started: list[StreamingQuery] = []
     if archive:
         started.append(

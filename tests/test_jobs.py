@@ -87,3 +87,13 @@ def test_user_load_is_idempotent_and_rejects_conflicts(spark, scratch):
     assert len(loaded_ids) == len(set(loaded_ids)) and None not in loaded_ids
     bad = {r["id"] for r in spark.read.parquet(conflicts).collect()}
     assert bad and not bad & set(loaded_ids)
+
+
+def test_more_files_per_hour_keep_the_same_rows(spark, scratch):
+    tables = data_dir("sf0.001")
+    archive = read_usage_archive(spark, tables)
+    history = os.path.join(scratch, "history")
+    compact_hours(select_hours(archive, [HOUR]), history, files_per_hour=3)
+    files = glob.glob(os.path.join(history, "year=*", "month=*", "day=*", "hour=*", "*.parquet"))
+    assert 1 < len(files) <= 3
+    assert _multiset(read_history(spark, history)) == _multiset(select_hours(archive, [HOUR]))
