@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators.antenna import error_antennas_by_model, status_shares
 from meterline.session import run_folder
+from meterline.functions.time import hour_fields
 from meterline.plans.hourly_job import hour_label
 from meterline.sinks.tables import replace_partitions
 from meterline.sources.archive import hour_predicate
@@ -96,8 +97,12 @@ def _with_hour(df: DataFrame, hour: datetime | str) -> DataFrame:
     return df.withColumn("batch_hour", F.lit(hour_label(hour)))
 
 
+# An example hour of the status week; the job takes any instant with any offset.
+DEFAULT_STATUS_HOUR = "2026-03-05T12:00:00Z"
+
+
 def antenna_status_hourly_job(
-    spark: SparkSession, tables_dir: str, hour: datetime | str = "2026-03-05T12:00:00Z"
+    spark: SparkSession, tables_dir: str, hour: datetime | str = DEFAULT_STATUS_HOUR
 ) -> DataFrame:
     """Run the antenna status job for one hour; return both tables' rows for it.
 
@@ -134,3 +139,24 @@ def antenna_status_hourly_job(
         "error",
     )
     return errors.unionByName(shares)
+
+
+def antenna_status_hourly_job_sql(hour: datetime | str = DEFAULT_STATUS_HOUR) -> str:
+    """The job's two tables for one hour, stacked as the job returns them."""
+    f = hour_fields(hour)
+    rows = (
+        f"SELECT * FROM antenna_status WHERE year = {f['year']} AND month = {f['month']} "
+        f"AND day = {f['day']} AND hour = {f['hour']}"
+    )
+    errors = ANTENNA_ERRORS_BY_MODEL_HOURLY_EXACT_SQL.replace("FROM antenna_status s", f"FROM ({rows}) s")
+    shares = ANTENNA_STATUS_PERCENT_HOURLY_SQL.replace("FROM antenna_status s", f"FROM ({rows}) s")
+    return f"""
+SELECT '{ERRORS_TABLE}' AS "table", date, model, version, CAST(NULL AS VARCHAR) AS id, antennas_num,
+       CAST(NULL AS DOUBLE) AS enable, CAST(NULL AS DOUBLE) AS disable, CAST(NULL AS DOUBLE) AS error
+FROM ({errors})
+UNION ALL
+SELECT '{PERCENT_TABLE}', date, NULL, NULL, id, NULL, enable, disable, error FROM ({shares})
+"""
+
+
+ANTENNA_STATUS_HOURLY_JOB_SQL = antenna_status_hourly_job_sql()

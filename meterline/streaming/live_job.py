@@ -29,6 +29,10 @@ from meterline.streaming.rollups import LIVE_ROLLUPS, LiveRollup, live_rollup
 from meterline.streaming.runner import start_console, start_foreach_batch, start_parquet
 
 
+# State kept in RocksDB on executor disk instead of the JVM heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 class LiveJobLayout:
     """Folders of one live job: result tables, archive and checkpoints."""
 
@@ -70,13 +74,21 @@ def start_live_job(
     jdbc_options: dict[str, str] | None = None,
     console: bool = False,
     hot_ids: Sequence[str] | None = None,
+    state_store_provider: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the job's queries; returns them (already finished with ``available_now``).
 
     Results go to Parquet tables under ``root``, or, with ``jdbc_url``, to JDBC
     tables named after each rollup (appended per micro-batch, tagged with its
     id in ``batch_id``). ``console`` adds a console query per rollup.
+    ``state_store_provider`` (for example :data:`ROCKSDB_STATE_STORE`, for
+    rollups with many keys) is set on the session before the queries first
+    start; a query keeps the provider its checkpoint was created with.
     """
+    if state_store_provider:
+        messages.sparkSession.conf.set(
+            "spark.sql.streaming.stateStore.providerClass", state_store_provider
+        )
     layout = LiveJobLayout(root)
     enriched = enriched_stream(messages, users, hot_ids)
     started: list[StreamingQuery] = []

@@ -88,3 +88,28 @@ def test_archive_files_every_record_by_hour(spark, scratch):
     # A second run over the same input writes nothing twice.
     await_all([start_archive(file_message_stream(spark, incoming), layout.archive, layout.checkpoint("a"), available_now=True)])
     assert read_archive(spark, layout.archive).count() == 11
+
+
+def test_rollup_on_rocksdb_state_gives_the_same_windows(spark, scratch):
+    from meterline.streaming.live_job import ROCKSDB_STATE_STORE
+
+    incoming = os.path.join(scratch, "in")
+    _add_file(spark, incoming, EVENTS)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    try:
+        await_all(
+            start_live_job(
+                file_message_stream(spark, incoming), users_df(spark), scratch, rollups=[APP_SUM],
+                archive=False, available_now=True, state_store_provider=ROCKSDB_STATE_STORE,
+            )
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    out = read_rollup_table(spark, scratch, APP_SUM).select(
+        "app", (F.unix_seconds("date") - T0).alias("s"), "total_bytes"
+    )
+    assert sorted(tuple(r) for r in out.collect()) == [("video", 0, 58), ("web", 0, 100), ("web", 300, 9)]
