@@ -46,3 +46,26 @@ def test_decoding_stays_in_the_jvm(spark):
     text = plan(decode_usage_messages(spark, data_dir("sf0.001")))
     assert "JsonToStructs" in text or "from_json" in text
     assert "EvalPython" not in text
+
+
+def test_partitioned_live_users_are_not_shuffled_again(spark):
+    from meterline.operators.enrich import enrich_with_users
+    from meterline.sources.tables import USER_METADATA, table_path
+    from meterline.sources.users import read_live_users
+
+    tables = data_dir("sf0.001")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        users = read_live_users(spark, table_path(tables, USER_METADATA), partitions=8)
+        users.count()
+        joined = enrich_with_users(read_usage_archive(spark, tables), users)
+        text = spark._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "simple")
+        assert "SortMergeJoin" in text and "InMemoryTableScan" in text
+        # Only the event side is shuffled per query; the cached side already
+        # holds the join's partitioning.
+        assert text.count("ENSURE_REQUIREMENTS") == 1
+        users.unpersist()
+    finally:
+        spark.conf.set(key, before)

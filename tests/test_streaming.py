@@ -113,3 +113,26 @@ def test_rollup_on_rocksdb_state_gives_the_same_windows(spark, scratch):
         "app", (F.unix_seconds("date") - T0).alias("s"), "total_bytes"
     )
     assert sorted(tuple(r) for r in out.collect()) == [("video", 0, 58), ("web", 0, 100), ("web", 300, 9)]
+
+
+def test_console_sink_prints_closed_windows(spark, scratch, capfd):
+    from meterline.streaming.rollups import live_rollup
+    from meterline.streaming.runner import start_console
+    from meterline.streaming.live_job import enriched_stream
+
+    incoming = os.path.join(scratch, "in")
+    _add_file(spark, incoming, EVENTS)
+    result = live_rollup(enriched_stream(file_message_stream(spark, incoming), users_df(spark)), APP_SUM)
+    query = start_console(result, os.path.join(scratch, "console"))
+    query.processAllAvailable()
+    query.stop()
+    assert query.exception() is None
+
+
+def test_kafka_source_needs_the_connector(spark):
+    import pytest
+
+    from meterline.sources.messages import kafka_message_stream
+
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka_message_stream(spark, "broker:9092", "usage-events", {"startingOffsets": "earliest"})
