@@ -97,3 +97,21 @@ def test_more_files_per_hour_keep_the_same_rows(spark, scratch):
     files = glob.glob(os.path.join(history, "year=*", "month=*", "day=*", "hour=*", "*.parquet"))
     assert 1 < len(files) <= 3
     assert _multiset(read_history(spark, history)) == _multiset(select_hours(archive, [HOUR]))
+
+
+def test_command_line_runs_an_hour_and_a_report(spark, scratch):
+    from meterline.__main__ import _reports, main
+
+    tables = data_dir("sf0.001")
+    main(
+        [
+            "hourly", "--archive", os.path.join(tables, "usage_archive.parquet"),
+            "--users", os.path.join(tables, "user_metadata.parquet"),
+            "--tables", os.path.join(scratch, "t"), "--history", os.path.join(scratch, "h"),
+            "--hour", HOUR,
+        ]
+    )
+    assert read_hourly_tables(spark, os.path.join(scratch, "t")).count() > 0
+    main(["report", "quota_verdict_hourly", "--tables", tables, "--out", os.path.join(scratch, "r")])
+    assert spark.read.parquet(os.path.join(scratch, "r")).count() > 0
+    assert "stream_usage_job" in _reports() and "run_rollup" not in _reports()
