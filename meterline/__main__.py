@@ -1,6 +1,6 @@
-"""Command line for running the jobs with ``spark-submit``.
+"""Command line for running the jobs with ``spark-submit`` (or ``python -m meterline``).
 
-    spark-submit --py-files meterline.zip -m meterline hourly \\
+    spark-submit --py-files meterline.zip meterline/__main__.py hourly \\
         --archive /data/archive --users /data/users --tables /out/hourly \\
         --history /out/history --hour 2026-02-25T15:30:00+01:00
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from meterline.schemas import (
     ANTENNA_SCHEMA,
     ARCHIVE_COLUMNS,
+    MESSAGE_SCHEMA,
     STATUS_SCHEMA,
     USER_COLUMNS,
 )
@@ -59,5 +60,5 @@ def read_antenna_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw record table, read as a batch."""
-    return read_table(spark, tables_dir, USAGE_MESSAGES)
+    """The raw record table, read as a batch with the fixed record schema."""
+    return read_table(spark, tables_dir, USAGE_MESSAGES, MESSAGE_SCHEMA)

@@ -115,3 +115,42 @@ def test_command_line_runs_an_hour_and_a_report(spark, scratch):
     main(["report", "quota_verdict_hourly", "--tables", tables, "--out", os.path.join(scratch, "r")])
     assert spark.read.parquet(os.path.join(scratch, "r")).count() > 0
     assert "stream_usage_job" in _reports() and "run_rollup" not in _reports()
+
+
+def test_hours_with_any_offset_select_the_same_partition(spark):
+    from meterline.plans.usage_reports import archive_hour_scan
+
+    tables = data_dir("sf0.001")
+    utc = _multiset(archive_hour_scan(spark, tables, "2026-02-25T14:00:00Z"))
+    india = _multiset(archive_hour_scan(spark, tables, "2026-02-25T19:59:59+05:30"))
+    west = _multiset(archive_hour_scan(spark, tables, "2026-02-25T11:15:00-02:45"))
+    assert utc and utc == india == west
+
+
+def test_an_hour_without_rows_writes_nothing(spark, scratch):
+    tables = data_dir("sf0.001")
+    root = os.path.join(scratch, "t")
+    run_hourly_batch(
+        read_usage_archive(spark, tables), read_users(spark, tables), root, root + "_h",
+        hours=["1999-01-01T00:00:00Z"],
+    )
+    assert read_hourly_tables(spark, root).count() == 0
+
+
+def test_hours_run_side_by_side_lose_nothing(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    tables = data_dir("sf0.001")
+    archive, users = read_usage_archive(spark, tables), read_users(spark, tables)
+    hours = [tuple(r) for r in archived_hours(archive).collect()]
+    together = os.path.join(scratch, "together")
+    with ThreadPoolExecutor(2) as pool:
+        runs = [
+            pool.submit(run_hourly_batch, archive, users, together, together + "_h", half)
+            for half in (hours[0::2], hours[1::2])
+        ]
+        for r in runs:
+            r.result()
+    alone = os.path.join(scratch, "alone")
+    run_hourly_batch(archive, users, alone, alone + "_h")
+    assert _multiset(read_hourly_tables(spark, together)) == _multiset(read_hourly_tables(spark, alone))
