@@ -69,3 +69,16 @@ def test_partitioned_live_users_are_not_shuffled_again(spark):
         users.unpersist()
     finally:
         spark.conf.set(key, before)
+
+
+def test_filters_on_decoded_fields_do_not_parse_again(spark):
+    from pyspark.sql import functions as F
+
+    from meterline.functions.time import event_time
+    from meterline.operators.decode import decode_messages
+    from meterline.sources.tables import read_messages
+
+    decoded = decode_messages(read_messages(spark, data_dir("sf0.001")))
+    filtered = decoded.where(F.col("id").isNotNull() & event_time("timestamp").isNotNull())
+    text = spark._jvm.PythonSQLUtils.explainString(filtered._jdf.queryExecution(), "simple")
+    assert text.count("from_json(") == 1
