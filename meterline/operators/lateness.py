@@ -68,9 +68,7 @@ def late_rows_by_rollup(
     first = F.col("broker_time") < F.lit(split_at)
     copies = user_copies(users)
 
-    latest = latest_joined_event_time(
-        events.where(F.col("broker_time") < F.lit(split_at)), users
-    )
+    latest = latest_joined_event_time(events.where(first), users)
     second = timed.where(~first)
     counts = []
     for r in rollups:
