@@ -94,6 +94,7 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("--max-offsets-per-trigger")
     live.add_argument("--trigger", default="1 minute")
     live.add_argument("--rocksdb", action="store_true")
+    live.add_argument("--archive-fed", action="store_true", help="rollups read the archive, not the topic")
     live.add_argument("--jdbc-url")
 
     report = sub.add_parser("report", help="write one report of a table folder to Parquet")
@@ -157,6 +158,7 @@ def main(argv: list[str] | None = None) -> None:
             jdbc_url=args.jdbc_url,
             jdbc_options=_jdbc_options(),
             state_store_provider=ROCKSDB_STATE_STORE if args.rocksdb else None,
+            archive_fed=args.archive_fed,
         )
         spark.streams.awaitAnyTermination()
     elif args.command == "report":

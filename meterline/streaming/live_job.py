@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.operators.decode import decode_messages
 from meterline.operators.enrich import enrich_with_users
-from meterline.schemas import RESULT_COLUMNS
+from meterline.schemas import ARCHIVE_SCHEMA, EVENT_COLUMNS, RESULT_COLUMNS
 from meterline.sinks.jdbc import jdbc_batch_writer
 from meterline.streaming.archive import start_archive
 from meterline.streaming.rollups import LIVE_ROLLUPS, LiveRollup, live_rollup
@@ -75,6 +75,7 @@ def start_live_job(
     console: bool = False,
     hot_ids: Sequence[str] | None = None,
     state_store_provider: str | None = None,
+    archive_fed: bool = False,
 ) -> list[StreamingQuery]:
     """Start the job's queries; returns them (already finished with ``available_now``).
 
@@ -84,15 +85,20 @@ def start_live_job(
     ``state_store_provider`` (for example :data:`ROCKSDB_STATE_STORE`, for
     rollups with many keys) is set on the session before the queries first
     start; a query keeps the provider its checkpoint was created with.
+
+    With ``archive_fed`` only the archive writer reads the source and parses
+    the JSON; the rollups stream the archive's committed files instead, so
+    the topic is read once and each record parsed once. The archive's file log
+    makes that hand-over exactly once. With ``available_now`` the archive is
+    completed before the rollups start.
     """
     if state_store_provider:
         messages.sparkSession.conf.set(
             "spark.sql.streaming.stateStore.providerClass", state_store_provider
         )
     layout = LiveJobLayout(root)
-    enriched = enriched_stream(messages, users, hot_ids)
     started: list[StreamingQuery] = []
-    if archive:
+    if archive or archive_fed:
         started.append(
             start_archive(
                 messages,
@@ -102,6 +108,13 @@ def start_live_job(
                 processing_time=processing_time,
             )
         )
+    if archive_fed:
+        if available_now:
+            started[0].awaitTermination()
+        archived = messages.sparkSession.readStream.schema(ARCHIVE_SCHEMA).parquet(layout.archive)
+        enriched = enrich_with_users(archived.select(*EVENT_COLUMNS), users, hot_ids=hot_ids)
+    else:
+        enriched = enriched_stream(messages, users, hot_ids)
     for rollup in rollups:
         result = live_rollup(enriched, rollup)
         if jdbc_url:

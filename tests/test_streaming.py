@@ -136,3 +136,27 @@ def test_kafka_source_needs_the_connector(spark):
 
     with pytest.raises(Exception, match="(?i)kafka"):
         kafka_message_stream(spark, "broker:9092", "usage-events", {"startingOffsets": "earliest"})
+
+
+def test_archive_fed_rollups_equal_direct_ones(spark, scratch):
+    from tests.support import data_dir
+    from meterline.sources.tables import USER_METADATA, table_path
+    from meterline.sources.users import read_live_users
+    from meterline.streaming.live_job import read_live_tables
+
+    tables = data_dir("odd")
+    users = read_live_users(spark, table_path(tables, USER_METADATA))
+    results = []
+    for fed in (False, True):
+        root = os.path.join(scratch, f"fed-{fed}")
+        await_all(
+            start_live_job(
+                file_message_stream(spark, tables, "usage_messages.parquet"), users, root,
+                available_now=True, archive_fed=fed,
+            )
+        )
+        df = read_live_tables(spark, root)
+        results.append(df.select("rollup", "key", F.unix_micros("date").alias("d"), "total_bytes", "fraude"))
+    direct, fed = results
+    assert direct.count() > 0
+    assert direct.exceptAll(fed).count() == 0 and fed.exceptAll(direct).count() == 0
