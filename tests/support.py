@@ -1,4 +1,4 @@
-"""Shared helpers: the test data folder and comparison against reference SQL."""
+"""Shared helpers: the test data folder and comparison against plain SQL run by DuckDB."""
 
 from __future__ import annotations
 
