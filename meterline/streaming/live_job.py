@@ -26,7 +26,12 @@ from meterline.schemas import ARCHIVE_SCHEMA, EVENT_COLUMNS, RESULT_COLUMNS
 from meterline.sinks.jdbc import jdbc_batch_writer
 from meterline.streaming.archive import start_archive
 from meterline.streaming.rollups import LIVE_ROLLUPS, LiveRollup, live_rollup
-from meterline.streaming.runner import start_console, start_foreach_batch, start_parquet
+from meterline.streaming.runner import (
+    shuffle_partitions,
+    start_console,
+    start_foreach_batch,
+    start_parquet,
+)
 
 
 # State kept in RocksDB on executor disk instead of the JVM heap.
@@ -76,6 +81,7 @@ def start_live_job(
     hot_ids: Sequence[str] | None = None,
     state_store_provider: str | None = None,
     archive_fed: bool = False,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the job's queries; returns them (already finished with ``available_now``).
 
@@ -91,7 +97,23 @@ def start_live_job(
     the topic is read once and each record parsed once. The archive's file log
     makes that hand-over exactly once. With ``available_now`` the archive is
     completed before the rollups start.
+
+    ``state_partitions`` sets how many partitions the rollups' state (and
+    their shuffles) have, for queries starting without a checkpoint; the
+    session's own setting is left as it was. A query restarted from its
+    checkpoint keeps the count it was created with.
     """
+    with shuffle_partitions(messages.sparkSession, state_partitions):
+        return _start_live_job(
+            messages, users, root, rollups, archive, available_now, processing_time,
+            jdbc_url, jdbc_options, console, hot_ids, state_store_provider, archive_fed,
+        )
+
+
+def _start_live_job(
+    messages, users, root, rollups, archive, available_now, processing_time,
+    jdbc_url, jdbc_options, console, hot_ids, state_store_provider, archive_fed,
+) -> list[StreamingQuery]:
     if state_store_provider:
         messages.sparkSession.conf.set(
             "spark.sql.streaming.stateStore.providerClass", state_store_provider

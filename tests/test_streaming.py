@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 
@@ -160,3 +161,18 @@ def test_archive_fed_rollups_equal_direct_ones(spark, scratch):
     direct, fed = results
     assert direct.count() > 0
     assert direct.exceptAll(fed).count() == 0 and fed.exceptAll(direct).count() == 0
+
+
+def test_state_partitions_leave_the_session_setting_alone(spark, scratch):
+    incoming = os.path.join(scratch, "in")
+    _add_file(spark, incoming, EVENTS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    await_all(
+        start_live_job(
+            file_message_stream(spark, incoming), users_df(spark), scratch, rollups=[APP_SUM],
+            archive=False, available_now=True, state_partitions=3,
+        )
+    )
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = glob.glob(os.path.join(scratch, "checkpoints", APP_SUM.table, "state", "0", "*"))
+    assert sorted(os.path.basename(p) for p in state if os.path.basename(p).isdigit()) == ["0", "1", "2"]
