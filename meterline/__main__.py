@@ -46,7 +46,7 @@ def _reports() -> dict:
         rr.decode_usage_messages, rr.undecodable_usage_messages, rr.record_lateness_by_hour,
         cl.user_id_conflicts_report, cl.user_metadata_load,
         ar.antenna_errors_by_model_hourly, ar.antenna_errors_by_model_hourly_exact,
-        ar.antenna_status_percent_hourly, ar.antenna_status_hourly_job,
+        ar.antenna_status_percent_hourly, ar.antenna_status_hourly_job, ar.antenna_traffic_by_model_hourly,
         hj.compact_archive_history, hj.hourly_batch_job, hj.hourly_batch_backfill,
         lr.stream_enrich_usage, lr.stream_bytes_by_app_5min, lr.stream_bytes_by_antenna_1min,
         lr.stream_bytes_by_email_1min, lr.stream_quota_verdict_1min, lr.stream_quota_verdict_hourly,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.time import timestamp_window_start
+from meterline.operators.rollups import joined_usage, total_bytes
 
 STATUS_METRIC = "status"
 ERROR_VALUE = -1
@@ -74,3 +75,21 @@ def status_shares(status: DataFrame) -> DataFrame:
         return (F.col(c).cast("double") * 100 / F.col("n")).alias(c[2:])
 
     return counts.select("date", "id", pct("n_enable"), pct("n_disable"), pct("n_error"))
+
+
+def traffic_by_model(events: DataFrame, users: DataFrame, antennas: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Bytes of known users' events per antenna (model, version) and window.
+
+    Events are reduced per (user, antenna, window), then per (antenna,
+    window), before meeting the inventory; every distinct inventory row of an
+    antenna counts its bytes, so an antenna listed with two versions counts
+    under both, and antennas missing from the inventory drop out.
+    """
+    per_antenna = total_bytes(joined_usage(events, users, keys=["antenna_id"], window=window), ["antenna_id"])
+    models = antennas.select(F.col("id").alias("antenna_id"), "model", "version").distinct()
+    return (
+        per_antenna.join(models, "antenna_id")
+        .groupBy("model", "version", "date")
+        .agg(F.sum("total_bytes").alias("total_bytes"))
+        .select("model", "version", "date", "total_bytes")
+    )

@@ -8,13 +8,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.antenna import error_antennas_by_model, status_shares
+from meterline.operators.antenna import error_antennas_by_model, status_shares, traffic_by_model
 from meterline.session import run_folder
 from meterline.functions.time import hour_fields
 from meterline.plans.hourly_job import hour_label
 from meterline.sinks.tables import replace_partitions
 from meterline.sources.archive import hour_predicate
-from meterline.sources.tables import read_antenna_status, read_antennas
+from meterline.sources.tables import read_antenna_status, read_antennas, read_usage_archive, read_users
 
 ERRORS_TABLE = "antenna_errors_agg"
 PERCENT_TABLE = "antenna_percent_agg"
@@ -160,3 +160,24 @@ SELECT '{PERCENT_TABLE}', date, NULL, NULL, id, NULL, enable, disable, error FRO
 
 
 ANTENNA_STATUS_HOURLY_JOB_SQL = antenna_status_hourly_job_sql()
+
+
+def antenna_traffic_by_model_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of known users per antenna model, software version and hour."""
+    return traffic_by_model(
+        read_usage_archive(spark, tables_dir), read_users(spark, tables_dir), read_antennas(spark, tables_dir)
+    )
+
+
+ANTENNA_TRAFFIC_BY_MODEL_HOURLY_SQL = """
+WITH e AS (
+  SELECT a.antenna_id, make_timestamp((a.timestamp - (a.timestamp % 3600 + 3600) % 3600) * 1000000) AS date,
+         a.bytes
+  FROM usage_archive a JOIN user_metadata u ON a.id = u.id
+  WHERE a.timestamp BETWEEN -9223372036854 AND 9223372036854
+), per AS (
+  SELECT antenna_id, date, sum(bytes) AS total FROM e GROUP BY antenna_id, date
+), m AS (SELECT DISTINCT id, model, version FROM antenna_metadata)
+SELECT m.model, m.version, per.date, CAST(sum(per.total) AS BIGINT) AS total_bytes
+FROM per JOIN m ON per.antenna_id = m.id GROUP BY m.model, m.version, per.date
+"""
