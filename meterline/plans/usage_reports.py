@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators.checks import rollup_consistency
 from meterline.operators.enrich import enrich_with_users
-from meterline.operators.quota import exceeders, quota_verdicts
+from meterline.operators.quota import exceeders, quota_verdicts, rolling_quota_verdicts
 from meterline.operators.rollups import bytes_by_email, bytes_by_key, joined_usage
 from meterline.operators.skew import heavy_users
 from meterline.sources.archive import null_partition_rows, select_hour
@@ -177,3 +177,32 @@ WITH c AS (SELECT id, count(*) AS events FROM usage_archive WHERE id IS NOT NULL
 SELECT id, events, CAST(events AS DOUBLE) / (SELECT count(*) FROM usage_archive) AS share
 FROM c WHERE CAST(events AS DOUBLE) / (SELECT count(*) FROM usage_archive) >= 0.01
 """
+
+
+def quota_verdict_rolling_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdicts per email and quota over one-hour windows starting every 5 minutes."""
+    return rolling_quota_verdicts(read_usage_archive(spark, tables_dir), read_users(spark, tables_dir))
+
+
+def rolling_verdict_sql(source: str, window_seconds: int = 3600, slide_seconds: int = 300, closed_by: str = "") -> str:
+    """Sliding-window verdicts in SQL over ``source`` (ts, bytes, email, quota rows)."""
+    slot = f"ts - (ts % {slide_seconds} + {slide_seconds}) % {slide_seconds}"
+    n = window_seconds // slide_seconds
+    where = f"WHERE s + {window_seconds} <= ({closed_by})" if closed_by else ""
+    return f"""
+WITH g AS (
+  SELECT t.email, t.quota, {slot} - r.k * {slide_seconds} AS s, t.bytes
+  FROM ({source}) t, range(0, {n}) r(k)
+), v AS (
+  SELECT email, quota, s, CAST(sum(bytes) AS BIGINT) AS total_bytes FROM g GROUP BY email, quota, s
+)
+SELECT email, make_timestamp(s * 1000000) AS date, total_bytes,
+       CASE WHEN total_bytes > quota THEN 'fraude' WHEN total_bytes <= quota THEN ' no fraude' END AS fraude
+FROM v {where}
+"""
+
+
+QUOTA_VERDICT_ROLLING_HOURLY_SQL = rolling_verdict_sql(
+    f"""SELECT a.timestamp AS ts, a.bytes, u.email, u.quota
+    FROM usage_archive a JOIN user_metadata u ON a.id = u.id WHERE {_KNOWN_TIME}"""
+)
