@@ -154,3 +154,28 @@ def test_hours_run_side_by_side_lose_nothing(spark, scratch):
     alone = os.path.join(scratch, "alone")
     run_hourly_batch(archive, users, alone, alone + "_h")
     assert _multiset(read_hourly_tables(spark, together)) == _multiset(read_hourly_tables(spark, alone))
+
+
+def test_each_hour_of_each_table_is_one_file(spark, scratch):
+    tables = data_dir("sf0.001")
+    root = os.path.join(scratch, "t")
+    run_hourly_batch(read_usage_archive(spark, tables), read_users(spark, tables), root, root + "_h")
+    hour_dirs = glob.glob(os.path.join(root, "rollup=*", "batch_hour=*"))
+    assert hour_dirs
+    assert all(len(glob.glob(os.path.join(d, "*.parquet"))) == 1 for d in hour_dirs)
+
+
+def test_results_are_the_same_instants_in_any_session_time_zone(spark):
+    from meterline.plans.usage_reports import bytes_by_app_hourly
+
+    tables = data_dir("sf0.001")
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "UTC")
+        utc = _multiset(bytes_by_app_hourly(spark, tables))
+        spark.conf.set(key, "America/St_Johns")
+        other = _multiset(bytes_by_app_hourly(spark, tables))
+    finally:
+        spark.conf.set(key, before)
+    assert utc == other

@@ -82,3 +82,19 @@ def test_filters_on_decoded_fields_do_not_parse_again(spark):
     filtered = decoded.where(F.col("id").isNotNull() & event_time("timestamp").isNotNull())
     text = spark._jvm.PythonSQLUtils.explainString(filtered._jdf.queryExecution(), "simple")
     assert text.count("from_json(") == 1
+
+
+def test_live_rollup_combines_before_the_state_shuffle(spark):
+    from meterline.sources.messages import file_message_stream
+    from meterline.streaming.live_job import enriched_stream
+    from meterline.streaming.rollups import EMAIL_SUM, live_rollup
+
+    tables = data_dir("sf0.001")
+    live = live_rollup(
+        enriched_stream(file_message_stream(spark, tables, "usage_messages.parquet"), read_users(spark, tables)),
+        EMAIL_SUM,
+    )
+    text = spark._jvm.PythonSQLUtils.explainString(live._jdf.queryExecution(), "simple")
+    partial = text.index("partial_sum(bytes")
+    shuffle = text.index("REQUIRED_BY_STATEFUL_OPERATOR")
+    assert "StateStoreSave" in text and partial > shuffle  # deeper in the tree, so it runs first
