@@ -79,11 +79,12 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--jdbc-url")
     load.add_argument("--jdbc-table")
 
-    antenna = sub.add_parser("antenna-hour", help="antenna errors and status shares for one hour")
+    antenna = sub.add_parser("antenna-hour", help="antenna errors and status shares per archived hour")
     antenna.add_argument("--status", required=True)
     antenna.add_argument("--antennas", required=True)
     antenna.add_argument("--tables", required=True)
-    antenna.add_argument("--hour", required=True)
+    antenna.add_argument("--hour", action="append", help="instant with any UTC offset; repeatable")
+    antenna.add_argument("--all", action="store_true", help="every archived hour")
 
     live = sub.add_parser("live", help="run the live job until stopped")
     live.add_argument("--root", required=True, help="folder of result tables, archive and checkpoints")
@@ -134,10 +135,15 @@ def main(argv: list[str] | None = None) -> None:
             jdbc_options=_jdbc_options(),
         )
     elif args.command == "antenna-hour":
-        from meterline.plans.antenna_reports import run_antenna_status_hour
+        from meterline.plans.antenna_reports import run_antenna_status_hours
 
-        run_antenna_status_hour(
-            spark.read.parquet(args.status), spark.read.parquet(args.antennas), args.tables, args.hour
+        if not args.all and not args.hour:
+            parser.error("give --hour or --all")
+        run_antenna_status_hours(
+            spark.read.parquet(args.status),
+            spark.read.parquet(args.antennas),
+            args.tables,
+            None if args.all else args.hour,
         )
     elif args.command == "live":
         from meterline.sources.messages import file_message_stream, kafka_message_stream

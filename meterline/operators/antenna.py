@@ -6,6 +6,8 @@ antennas that report every few seconds cost one row per hour downstream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,18 +32,20 @@ def error_antennas_by_model(
     antennas: DataFrame,
     exact: bool = True,
     relative_sd: float = 0.05,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Distinct antennas in error per (model, version, hour).
 
     Every metadata row of an antenna counts it, so an antenna listed with two
     versions counts under both; antennas without metadata drop out. With
     ``exact=False`` the count is a HyperLogLog++ estimate with relative
-    standard deviation ``relative_sd``.
+    standard deviation ``relative_sd``. ``keys`` are further status columns
+    to group by (such as the hour a run covers), returned after ``date``.
     """
     errors = (
         _status_rows(status)
         .where(F.col("value") == F.lit(ERROR_VALUE))
-        .select("id", "date")
+        .select("id", "date", *keys)
         .distinct()
     )
     models = antennas.select("id", "model", "version").distinct()
@@ -50,19 +54,20 @@ def error_antennas_by_model(
         count = F.count(F.lit(1))
     else:
         count = F.approx_count_distinct("id", relative_sd)
-    return joined.groupBy("model", "version", "date").agg(
+    return joined.groupBy("model", "version", "date", *keys).agg(
         count.cast("bigint").alias("antennas_num")
-    ).select("model", "version", "antennas_num", "date")
+    ).select("model", "version", "antennas_num", "date", *keys)
 
 
-def status_shares(status: DataFrame) -> DataFrame:
+def status_shares(status: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per (antenna, hour): percentages of enabled, disabled and error reports.
 
     Any value other than enabled or disabled, NULL included, is an error.
+    ``keys`` are further status columns to group by, returned last.
     """
     rows = _status_rows(status)
     value = F.col("value")
-    counts = rows.groupBy("id", "date").agg(
+    counts = rows.groupBy("id", "date", *keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(value == ENABLED_VALUE, 1).otherwise(0)).alias("n_enable"),
         F.sum(F.when(value == DISABLED_VALUE, 1).otherwise(0)).alias("n_disable"),
@@ -74,7 +79,7 @@ def status_shares(status: DataFrame) -> DataFrame:
     def pct(c: str):
         return (F.col(c).cast("double") * 100 / F.col("n")).alias(c[2:])
 
-    return counts.select("date", "id", pct("n_enable"), pct("n_disable"), pct("n_error"))
+    return counts.select("date", "id", pct("n_enable"), pct("n_disable"), pct("n_error"), *keys)
 
 
 def traffic_by_model(events: DataFrame, users: DataFrame, antennas: DataFrame, window: str = "1 hour") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from meterline.operators.antenna import error_antennas_by_model, status_shares, traffic_by_model
 from meterline.session import run_folder
 from meterline.functions.time import hour_fields
-from meterline.plans.hourly_job import hour_label
+from meterline.plans.hourly_job import BATCH_HOUR, hour_clustered
 from meterline.sinks.tables import replace_partitions
-from meterline.sources.archive import hour_predicate
+from meterline.sources.archive import Hour, batch_hour, filed, hours_predicate
 from meterline.sources.tables import read_antenna_status, read_antennas, read_usage_archive, read_users
 
 ERRORS_TABLE = "antenna_errors_agg"
@@ -66,35 +67,46 @@ GROUP BY 1, 2
 """
 
 
-def run_antenna_status_hour(
+def run_antenna_status_hours(
     status: DataFrame,
     antennas: DataFrame,
     tables_root: str,
-    hour: datetime | str,
+    hours: Sequence[Hour] | None = None,
     exact: bool = True,
 ) -> dict[str, str]:
-    """Write one archived hour's error counts and status shares to their tables.
+    """Write error counts and status shares for archived status hours (None: all).
 
-    The hour is selected by the status archive's partition columns; each table
-    is partitioned by the hour run, and a rerun replaces that hour's rows.
+    Hours are selected by the status archive's partition columns. Both tables
+    are partitioned by the hour run (``batch_hour``) and written with dynamic
+    overwrite, so a rerun replaces those hours' rows and a backfill is one run.
     """
-    rows = status.where(hour_predicate(hour)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = filed(status)
+    if hours is not None:
+        rows = rows.where(hours_predicate(list(hours)))
+    rows = rows.withColumn(BATCH_HOUR, batch_hour()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        errors = _with_hour(error_antennas_by_model(rows, antennas, exact=exact), hour)
-        shares = _with_hour(status_shares(rows), hour)
+        errors = error_antennas_by_model(rows, antennas, exact=exact, keys=[BATCH_HOUR])
+        shares = status_shares(rows, keys=[BATCH_HOUR])
         paths = {
             ERRORS_TABLE: f"{tables_root}/{ERRORS_TABLE}",
             PERCENT_TABLE: f"{tables_root}/{PERCENT_TABLE}",
         }
-        replace_partitions(errors, paths[ERRORS_TABLE], ["batch_hour"])
-        replace_partitions(shares, paths[PERCENT_TABLE], ["batch_hour"])
+        replace_partitions(hour_clustered(errors, [BATCH_HOUR]), paths[ERRORS_TABLE], [BATCH_HOUR])
+        replace_partitions(hour_clustered(shares, [BATCH_HOUR]), paths[PERCENT_TABLE], [BATCH_HOUR])
     finally:
         rows.unpersist()
     return paths
 
 
-def _with_hour(df: DataFrame, hour: datetime | str) -> DataFrame:
-    return df.withColumn("batch_hour", F.lit(hour_label(hour)))
+def run_antenna_status_hour(
+    status: DataFrame,
+    antennas: DataFrame,
+    tables_root: str,
+    hour: datetime | str,
+    exact: bool = True,
+) -> dict[str, str]:
+    """Write one archived hour's error counts and status shares to their tables."""
+    return run_antenna_status_hours(status, antennas, tables_root, [hour], exact)
 
 
 # An example hour of the status week; the job takes any instant with any offset.

@@ -179,3 +179,22 @@ def test_results_are_the_same_instants_in_any_session_time_zone(spark):
     finally:
         spark.conf.set(key, before)
     assert utc == other
+
+
+def test_antenna_backfill_equals_hour_by_hour_runs(spark, scratch):
+    from meterline.plans.antenna_reports import ERRORS_TABLE, PERCENT_TABLE, run_antenna_status_hours
+    from meterline.sources.tables import read_antenna_status, read_antennas
+
+    tables = data_dir("odd")
+    status, antennas = read_antenna_status(spark, tables), read_antennas(spark, tables)
+    hours = [tuple(r) for r in archived_hours(status).collect()][:12]
+    together = os.path.join(scratch, "together")
+    run_antenna_status_hours(status, antennas, together, hours)
+    apart = os.path.join(scratch, "apart")
+    for h in reversed(hours + hours[:3]):
+        run_antenna_status_hours(status, antennas, apart, [h])
+    for table in (ERRORS_TABLE, PERCENT_TABLE):
+        a = _multiset(spark.read.parquet(os.path.join(together, table)))
+        b = _multiset(spark.read.parquet(os.path.join(apart, table)))
+        assert a == b
+    assert _multiset(spark.read.parquet(os.path.join(together, PERCENT_TABLE)))
