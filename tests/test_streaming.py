@@ -176,3 +176,27 @@ def test_state_partitions_leave_the_session_setting_alone(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = glob.glob(os.path.join(scratch, "checkpoints", APP_SUM.table, "state", "0", "*"))
     assert sorted(os.path.basename(p) for p in state if os.path.basename(p).isdigit()) == ["0", "1", "2"]
+
+
+def test_closed_live_hours_equal_batch_verdicts(spark):
+    from tests.support import data_dir
+    from meterline.operators.decode import decode_messages
+    from meterline.operators.lateness import latest_joined_event_time
+    from meterline.operators.quota import quota_verdicts
+    from meterline.plans.live_reports import stream_quota_verdict_hourly
+    from meterline.sources.tables import read_messages, read_users
+
+    tables = data_dir("odd")
+    events, users = decode_messages(read_messages(spark, tables)), read_users(spark, tables)
+    watermark = latest_joined_event_time(events, users) - 60_000_000
+    batch = quota_verdicts(events, users).where(
+        F.unix_micros("date") + 3_600_000_000 <= F.lit(watermark)
+    )
+    live = stream_quota_verdict_hourly(spark, tables)
+
+    def norm(df):
+        return df.select("email", F.unix_micros("date").alias("d"), "total_bytes", "fraude")
+
+    assert live.count() > 0
+    assert norm(live).exceptAll(norm(batch)).count() == 0
+    assert norm(batch).exceptAll(norm(live)).count() == 0
