@@ -6,25 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.time import duration_seconds
-from meterline.functions.verdict import OVER_QUOTA, quota_label
+from meterline.functions.verdict import OVER_QUOTA, WITHIN_QUOTA, quota_label
 from meterline.operators.rollups import HOUR, joined_usage, total_bytes
 
 
-def label_totals(totals: DataFrame) -> DataFrame:
-    """(email, date, total_bytes, fraude) from totals per email, quota and date."""
+LABELS = (OVER_QUOTA, WITHIN_QUOTA)
+
+
+def label_totals(totals: DataFrame, labels: tuple[str, str] = LABELS) -> DataFrame:
+    """(email, date, total_bytes, fraude) from totals per email, quota and date.
+
+    ``labels`` are the (over quota, within quota) values of ``fraude``.
+    """
+    over, within = labels
     return totals.select(
-        "email", "date", "total_bytes", quota_label("total_bytes", "quota").alias("fraude")
+        "email",
+        "date",
+        "total_bytes",
+        quota_label("total_bytes", "quota", over, within).alias("fraude"),
     )
 
 
-def quota_verdicts(events: DataFrame, users: DataFrame, window: str = HOUR) -> DataFrame:
+def quota_verdicts(
+    events: DataFrame, users: DataFrame, window: str = HOUR, labels: tuple[str, str] = LABELS
+) -> DataFrame:
     """One row per (email, window, quota) with its total and label.
 
     Ids sharing an email merge, but split again when their quotas differ, so
     (email, date) may repeat.
     """
     joined = joined_usage(events, users, user_keys=["email", "quota"], window=window)
-    return label_totals(total_bytes(joined, ["email", "quota"]))
+    return label_totals(total_bytes(joined, ["email", "quota"]), labels)
 
 
 def exceeders(verdicts: DataFrame) -> DataFrame:
@@ -35,7 +47,11 @@ def exceeders(verdicts: DataFrame) -> DataFrame:
 
 
 def rolling_quota_verdicts(
-    events: DataFrame, users: DataFrame, window: str = "1 hour", slide: str = "5 minutes"
+    events: DataFrame,
+    users: DataFrame,
+    window: str = "1 hour",
+    slide: str = "5 minutes",
+    labels: tuple[str, str] = LABELS,
 ) -> DataFrame:
     """Verdicts per (email, quota) for windows of ``window`` starting every ``slide``.
 
@@ -63,4 +79,4 @@ def rolling_quota_verdicts(
         F.timestamp_micros(F.unix_micros("date") - F.col("k").cast("bigint") * F.lit(step * 1_000_000)).alias("date"),
     )
     totals = starts.groupBy("email", "quota", "date").agg(F.sum("total_bytes").alias("total_bytes"))
-    return label_totals(totals)
+    return label_totals(totals, labels)
