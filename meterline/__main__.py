@@ -97,6 +97,7 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("--trigger", default="1 minute")
     live.add_argument("--rocksdb", action="store_true")
     live.add_argument("--archive-fed", action="store_true", help="rollups read the archive, not the topic")
+    live.add_argument("--once", action="store_true", help="process what is there, then stop")
     live.add_argument("--jdbc-url")
 
     report = sub.add_parser("report", help="write one report of a table folder to Parquet")
@@ -149,6 +150,7 @@ def main(argv: list[str] | None = None) -> None:
         from meterline.sources.messages import file_message_stream, kafka_message_stream
         from meterline.sources.users import read_live_users
         from meterline.streaming.live_job import ROCKSDB_STATE_STORE, start_live_job
+        from meterline.streaming.runner import await_all
 
         if args.kafka:
             options = {}
@@ -157,17 +159,21 @@ def main(argv: list[str] | None = None) -> None:
             messages = kafka_message_stream(spark, args.kafka, args.topic, options)
         else:
             messages = file_message_stream(spark, args.records)
-        start_live_job(
+        queries = start_live_job(
             messages,
             read_live_users(spark, args.users),
             args.root,
-            processing_time=args.trigger,
+            available_now=args.once,
+            processing_time=None if args.once else args.trigger,
             jdbc_url=args.jdbc_url,
             jdbc_options=_jdbc_options(),
             state_store_provider=ROCKSDB_STATE_STORE if args.rocksdb else None,
             archive_fed=args.archive_fed,
         )
-        spark.streams.awaitAnyTermination()
+        if args.once:
+            await_all(queries)
+        else:
+            spark.streams.awaitAnyTermination()
     elif args.command == "report":
         reports = _reports()
         if args.name not in reports:

@@ -198,3 +198,20 @@ def test_antenna_backfill_equals_hour_by_hour_runs(spark, scratch):
         b = _multiset(spark.read.parquet(os.path.join(apart, table)))
         assert a == b
     assert _multiset(spark.read.parquet(os.path.join(together, PERCENT_TABLE)))
+
+
+def test_command_line_live_once_over_record_files(spark, scratch):
+    from meterline.__main__ import main
+    from meterline.streaming.live_job import read_live_tables
+
+    tables = data_dir("sf0.001")
+    records = os.path.join(scratch, "records")
+    spark.read.parquet(os.path.join(tables, "usage_messages.parquet")).write.parquet(records)
+    root = os.path.join(scratch, "live")
+    main(["live", "--records", records, "--users", os.path.join(tables, "user_metadata.parquet"),
+          "--root", root, "--once"])
+    stacked = read_live_tables(spark, root)
+    assert {r["rollup"] for r in stacked.select("rollup").distinct().collect()} == {
+        "app_sum", "antenna_sum", "email_sum", "user_quotes"
+    }
+    assert spark.read.parquet(os.path.join(root, "archive")).count() == spark.read.parquet(records).count()
