@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest whole number of seconds a Spark timestamp (microseconds in a long)
 # can hold. Larger values have no instant and are treated as missing time
@@ -35,6 +36,28 @@ def event_time(seconds: str | Column = "timestamp") -> Column:
     return F.when(_in_range(s), F.timestamp_seconds(s))
 
 
+def event_time_of(df: DataFrame, name: str = "timestamp") -> Column:
+    """Event time of column ``name`` of ``df``, whatever its type.
+
+    Integral columns are epoch seconds (see :func:`event_time`); TIMESTAMP is
+    taken as is; TIMESTAMP_NTZ is read as UTC wall-clock time. This is the
+    one place where event time is normalised, so archives written with any of
+    the three give the same windows.
+    """
+    kind = df.schema[name].dataType
+    c = F.col(name)
+    if isinstance(kind, T.TimestampType):
+        return c
+    if isinstance(kind, T.TimestampNTZType):
+        seconds = F.date_part(F.lit("SECOND"), c)
+        return F.make_timestamp(
+            F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), seconds, F.lit("UTC")
+        )
+    if isinstance(kind, T.IntegralType):
+        return event_time(c.cast("bigint"))
+    raise TypeError(f"event time column {name!r} has type {kind.simpleString()}")
+
+
 def utc_calendar(seconds: str | Column = "timestamp") -> dict[str, Column]:
     """UTC year, month, day of month and hour of epoch seconds, as INT columns.
 

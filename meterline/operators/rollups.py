@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.time import event_time, window_start
+from meterline.functions.time import event_time_of, window_start
 
 HOUR = "1 hour"
 
@@ -26,11 +26,12 @@ def usage_partials(
 ) -> DataFrame:
     """Sum of bytes per (id, keys, window start ``date``), for rows with id and time.
 
-    The sum skips NULL bytes and is NULL when a group has none.
+    ``timestamp`` may be epoch seconds, TIMESTAMP or TIMESTAMP_NTZ. The sum
+    skips NULL bytes and is NULL when a group has none.
     """
     return (
         events.where(F.col("id").isNotNull())
-        .select("id", *keys, event_time("timestamp").alias("event_time"), "bytes")
+        .select("id", *keys, event_time_of(events).alias("event_time"), "bytes")
         .where(F.col("event_time").isNotNull())
         .groupBy("id", *keys, window_start("event_time", window).alias("date"))
         .agg(F.sum("bytes").alias("bytes"))

@@ -100,3 +100,21 @@ def test_hour_fields_convert_offsets():
     assert hour_fields("2026-02-25T15:30:00+01:00") == {"year": 2026, "month": 2, "day": 25, "hour": 14}
     assert hour_fields("2026-02-25T00:10:00-02:00") == {"year": 2026, "month": 2, "day": 25, "hour": 2}
     assert duration_seconds("5 minutes") == 300 and duration_seconds("1 hour") == 3600
+
+
+def test_event_time_accepts_seconds_timestamps_and_wall_clock(spark):
+    from meterline.functions.time import event_time_of
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(1613397600,)], "timestamp long")
+        as_ts = df.select(F.timestamp_seconds("timestamp").alias("timestamp"))
+        as_ntz = spark.sql("SELECT TIMESTAMP_NTZ '2021-02-15 14:00:00.25' AS timestamp")
+        got = [
+            d.select(F.unix_micros(event_time_of(d)).alias("u")).first()["u"]
+            for d in (df, as_ts, as_ntz)
+        ]
+        assert got == [1613397600_000000, 1613397600_000000, 1613397600_250000]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -13,6 +13,15 @@ from meterline.sources.tables import read_usage_archive, read_users
 from tests.support import data_dir
 
 
+import pytest
+
+
+@pytest.fixture(autouse=True)
+def fresh_cache(spark):
+    """Plans here are of fresh reads, not of tables other tests left cached."""
+    spark.catalog.clearCache()
+
+
 def plan(df) -> str:
     """The formatted physical plan, as ``df.explain("formatted")`` prints it."""
     jvm = df.sparkSession._jvm
