@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.antenna import error_antennas_by_model, status_shares, traffic_by_model
+from meterline.schemas import PARTITION_COLUMNS
 from meterline.session import run_folder
 from meterline.functions.time import hour_fields
 from meterline.plans.hourly_job import BATCH_HOUR, hour_clustered
@@ -83,10 +84,15 @@ def run_antenna_status_hours(
     rows = filed(status)
     if hours is not None:
         rows = rows.where(hours_predicate(list(hours)))
-    rows = rows.withColumn(BATCH_HOUR, batch_hour()).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    run_hour = list(PARTITION_COLUMNS)
+
+    def labelled(df: DataFrame) -> DataFrame:
+        return df.withColumn(BATCH_HOUR, batch_hour()).drop(*run_hour)
+
     try:
-        errors = error_antennas_by_model(rows, antennas, exact=exact, keys=[BATCH_HOUR])
-        shares = status_shares(rows, keys=[BATCH_HOUR])
+        errors = labelled(error_antennas_by_model(rows, antennas, exact=exact, keys=run_hour))
+        shares = labelled(status_shares(rows, keys=run_hour))
         paths = {
             ERRORS_TABLE: f"{tables_root}/{ERRORS_TABLE}",
             PERCENT_TABLE: f"{tables_root}/{PERCENT_TABLE}",
