@@ -107,3 +107,15 @@ def test_live_rollup_combines_before_the_state_shuffle(spark):
     partial = text.index("partial_sum(bytes")
     shuffle = text.index("REQUIRED_BY_STATEFUL_OPERATOR")
     assert "StateStoreSave" in text and partial > shuffle  # deeper in the tree, so it runs first
+
+
+def test_the_customer_side_is_the_one_broadcast(spark):
+    from meterline.operators.enrich import enrich_with_users
+
+    tables = data_dir("sf0.001")
+    joined = enrich_with_users(read_usage_archive(spark, tables), read_users(spark, tables))
+    text = spark._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "simple")
+    join = next(line for line in text.splitlines() if "BroadcastHashJoin" in line)
+    assert "BuildRight" in join
+    broadcast = text[text.index("BroadcastExchange"):]
+    assert "user_metadata.parquet" in broadcast and "usage_archive.parquet" not in broadcast
