@@ -200,3 +200,30 @@ def test_closed_live_hours_equal_batch_verdicts(spark):
     assert live.count() > 0
     assert norm(live).exceptAll(norm(batch)).count() == 0
     assert norm(batch).exceptAll(norm(live)).count() == 0
+
+
+def test_customers_loaded_while_running_count_from_the_next_batch(spark, scratch):
+    from meterline.plans.customer_load import load_users
+    from meterline.sources.users import read_live_users
+    from meterline.streaming.live_job import LiveJobLayout, enriched_stream
+    from meterline.streaming.runner import start_parquet
+
+    # Made-up customers: u2 is added, and u1 changes email, while the job runs.
+    first = [("u1", "n1", "a", 100)]
+    second = [("u1", "n1", "a2", 100), ("u2", "n2", "b", 50)]
+    users_path = os.path.join(scratch, "users")
+    load_users(users_df(spark, first), users_path)
+    incoming = os.path.join(scratch, "in")
+    _add_file(spark, incoming, [(T0, "u1", "A", 1, "web"), (T0, "u2", "A", 2, "web")])
+    layout = LiveJobLayout(scratch)
+    live = enriched_stream(file_message_stream(spark, incoming), read_live_users(spark, users_path))
+    query = start_parquet(live, layout.table("enriched"), layout.checkpoint("enriched"))
+    try:
+        query.processAllAvailable()
+        load_users(users_df(spark, second), users_path)
+        _add_file(spark, incoming, [(T0 + 60, "u1", "A", 4, "web"), (T0 + 60, "u2", "A", 8, "web")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    out = spark.read.parquet(layout.table("enriched")).select("id", "bytes", "email").collect()
+    assert sorted(tuple(r) for r in out) == [("u1", 1, "a"), ("u1", 4, "a2"), ("u2", 8, "b")]
