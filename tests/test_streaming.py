@@ -227,3 +227,22 @@ def test_customers_loaded_while_running_count_from_the_next_batch(spark, scratch
         query.stop()
     out = spark.read.parquet(layout.table("enriched")).select("id", "bytes", "email").collect()
     assert sorted(tuple(r) for r in out) == [("u1", 1, "a"), ("u1", 4, "a2"), ("u2", 8, "b")]
+
+
+def test_restart_archives_each_record_once_and_emits_each_window_once(spark, scratch):
+    from tests.support import data_dir
+    from meterline.sources.tables import read_messages, read_users
+    from meterline.streaming.live_job import read_live_tables
+
+    tables = data_dir("odd")
+    messages, users = read_messages(spark, tables), read_users(spark, tables)
+    split = messages.selectExpr("percentile_approx(timestamp, 0.5) AS t").first()["t"]
+    incoming = os.path.join(scratch, "in")
+    root = os.path.join(scratch, "live")
+    for part in (messages.where(F.col("timestamp") < split), messages.where(F.col("timestamp") >= split)):
+        part.write.mode("append").parquet(incoming)
+        await_all(start_live_job(file_message_stream(spark, incoming), users, root, available_now=True))
+    assert spark.read.parquet(os.path.join(root, "archive")).count() == messages.count()
+    stacked = read_live_tables(spark, root).where(F.col("rollup") != "user_quotes")
+    assert stacked.count() > 0
+    assert stacked.groupBy("rollup", "key", "date").count().where(F.col("count") > 1).count() == 0
