@@ -104,66 +104,56 @@ def start_live_job(
     checkpoint keeps the count it was created with.
     """
     with shuffle_partitions(messages.sparkSession, state_partitions):
-        return _start_live_job(
-            messages, users, root, rollups, archive, available_now, processing_time,
-            jdbc_url, jdbc_options, console, hot_ids, state_store_provider, archive_fed,
-        )
-
-
-def _start_live_job(
-    messages, users, root, rollups, archive, available_now, processing_time,
-    jdbc_url, jdbc_options, console, hot_ids, state_store_provider, archive_fed,
-) -> list[StreamingQuery]:
-    if state_store_provider:
-        messages.sparkSession.conf.set(
-            "spark.sql.streaming.stateStore.providerClass", state_store_provider
-        )
-    layout = LiveJobLayout(root)
-    started: list[StreamingQuery] = []
-    if archive or archive_fed:
-        started.append(
-            start_archive(
-                messages,
-                layout.archive,
-                layout.checkpoint("archive"),
-                available_now=available_now,
-                processing_time=processing_time,
+        if state_store_provider:
+            messages.sparkSession.conf.set(
+                "spark.sql.streaming.stateStore.providerClass", state_store_provider
             )
-        )
-    if archive_fed:
-        if available_now:
-            started[0].awaitTermination()
-        archived = messages.sparkSession.readStream.schema(ARCHIVE_SCHEMA).parquet(layout.archive)
-        enriched = enrich_with_users(archived.select(*EVENT_COLUMNS), users, hot_ids=hot_ids)
-    else:
-        enriched = enriched_stream(messages, users, hot_ids)
-    for rollup in rollups:
-        result = live_rollup(enriched, rollup)
-        if jdbc_url:
+        layout = LiveJobLayout(root)
+        started: list[StreamingQuery] = []
+        if archive or archive_fed:
             started.append(
-                start_foreach_batch(
-                    result,
-                    jdbc_batch_writer(jdbc_url, rollup.table, jdbc_options, "batch_id"),
-                    layout.checkpoint(rollup.table),
+                start_archive(
+                    messages,
+                    layout.archive,
+                    layout.checkpoint("archive"),
                     available_now=available_now,
                     processing_time=processing_time,
                 )
             )
+        if archive_fed:
+            if available_now:
+                started[0].awaitTermination()
+            archived = messages.sparkSession.readStream.schema(ARCHIVE_SCHEMA).parquet(layout.archive)
+            enriched = enrich_with_users(archived.select(*EVENT_COLUMNS), users, hot_ids=hot_ids)
         else:
-            started.append(
-                start_parquet(
-                    result,
-                    layout.table(rollup.table),
-                    layout.checkpoint(rollup.table),
-                    available_now=available_now,
-                    processing_time=processing_time,
+            enriched = enriched_stream(messages, users, hot_ids)
+        for rollup in rollups:
+            result = live_rollup(enriched, rollup)
+            if jdbc_url:
+                started.append(
+                    start_foreach_batch(
+                        result,
+                        jdbc_batch_writer(jdbc_url, rollup.table, jdbc_options, "batch_id"),
+                        layout.checkpoint(rollup.table),
+                        available_now=available_now,
+                        processing_time=processing_time,
+                    )
                 )
-            )
-        if console:
-            started.append(
-                start_console(result, layout.checkpoint(rollup.table + "_console"))
-            )
-    return started
+            else:
+                started.append(
+                    start_parquet(
+                        result,
+                        layout.table(rollup.table),
+                        layout.checkpoint(rollup.table),
+                        available_now=available_now,
+                        processing_time=processing_time,
+                    )
+                )
+            if console:
+                started.append(
+                    start_console(result, layout.checkpoint(rollup.table + "_console"))
+                )
+        return started
 
 
 def rollup_schema(rollup: LiveRollup) -> T.StructType:
