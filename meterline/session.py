@@ -19,14 +19,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     A local-mode session without one gets a fresh temporary folder; a cluster
     session without one is an error, since executors cannot share local disk.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    root = context.getCheckpointDir() if context else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and context and context.master.startswith("local"):
         # A single-machine session may keep its work in a local folder.
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a folder every "
@@ -38,3 +38,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/meterline/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """Cores the application has, or the shuffle partition setting without a context."""
+    context = _context(spark)
+    if context is not None:
+        return context.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
