@@ -54,3 +54,16 @@ def default_parallelism(spark: SparkSession) -> int:
     if context is not None:
         return context.defaultParallelism
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, on whatever file system it names."""
+    context = _context(spark)
+    if context is None:
+        import os
+
+        return os.path.isdir(path)
+    jvm = context._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()

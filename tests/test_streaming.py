@@ -246,3 +246,21 @@ def test_restart_archives_each_record_once_and_emits_each_window_once(spark, scr
     stacked = read_live_tables(spark, root).where(F.col("rollup") != "user_quotes")
     assert stacked.count() > 0
     assert stacked.groupBy("rollup", "key", "date").count().where(F.col("count") > 1).count() == 0
+
+
+def test_record_tables_stored_as_directories_stream_too(spark, scratch):
+    from tests.support import data_dir
+    from meterline.plans.live_reports import stream_bytes_by_app_5min
+
+    source = data_dir("sf0.001")
+    folder = os.path.join(scratch, "tables")
+    for name in ("usage_messages", "user_metadata"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).repartition(3).write.parquet(
+            os.path.join(folder, f"{name}.parquet")
+        )
+
+    def norm(df):
+        return sorted(tuple(r) for r in df.select("app", F.unix_micros("date"), "total_bytes").collect())
+
+    as_dirs = norm(stream_bytes_by_app_5min(spark, folder))
+    assert as_dirs and as_dirs == norm(stream_bytes_by_app_5min(spark, source))
