@@ -260,7 +260,7 @@ def test_record_tables_stored_as_directories_stream_too(spark, scratch):
         )
 
     def norm(df):
-        return sorted(tuple(r) for r in df.select("app", F.unix_micros("date"), "total_bytes").collect())
+        return sorted((tuple(r) for r in df.select("app", F.unix_micros("date"), "total_bytes").collect()), key=repr)
 
     as_dirs = norm(stream_bytes_by_app_5min(spark, folder))
     assert as_dirs and as_dirs == norm(stream_bytes_by_app_5min(spark, source))
