@@ -44,6 +44,7 @@ def _reports() -> dict:
         ur.quota_verdict_hourly, ur.quota_exceeders_hourly, ur.hourly_rollup_consistency,
         ur.archive_hour_scan, ur.archive_null_partition_rows, ur.hot_users_by_share,
         ur.quota_verdict_rolling_hourly, lr.stream_quota_verdict_rolling_hourly,
+        ur.archive_files_per_hour,
         rr.decode_usage_messages, rr.undecodable_usage_messages, rr.record_lateness_by_hour,
         cl.user_id_conflicts_report, cl.user_metadata_load,
         ar.antenna_errors_by_model_hourly, ar.antenna_errors_by_model_hourly_exact,

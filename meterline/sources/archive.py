@@ -89,3 +89,20 @@ def batch_hour(prefix: str = "") -> Column:
     """
     y, m, d, h = (F.col(prefix + c) for c in PARTITION_COLUMNS)
     return F.format_string("%04d-%02d-%02dT%02d", y, m, d, h)
+
+
+def files_per_hour(archive: DataFrame) -> DataFrame:
+    """Per archive hour partition: the files holding it and its rows.
+
+    ``archive`` must be read straight from storage, since file names come from
+    the scan. Rows are first counted per (hour, file), which Spark combines
+    map-side, so the result needs one row per file and hour, not per event.
+    NULL partition values form their own group. Columns: year, month, day,
+    hour, files, rows.
+    """
+    per_file = archive.select(*PARTITION_COLUMNS, F.input_file_name().alias("file")).groupBy(
+        *PARTITION_COLUMNS, "file"
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    return per_file.groupBy(*PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("rows").cast("bigint").alias("rows")
+    )
