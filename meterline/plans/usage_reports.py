@@ -18,7 +18,7 @@ from meterline.operators.enrich import enrich_with_users
 from meterline.operators.quota import exceeders, quota_verdicts, rolling_quota_verdicts
 from meterline.operators.rollups import bytes_by_email, bytes_by_key, joined_usage
 from meterline.operators.skew import heavy_users
-from meterline.sources.archive import files_per_hour, null_partition_rows, select_hour
+from meterline.sources.archive import hour_file_counts, null_partition_rows, select_hour
 from meterline.sources.tables import read_usage_archive, read_users
 from meterline.functions.time import hour_fields
 
@@ -210,5 +210,5 @@ QUOTA_VERDICT_ROLLING_HOURLY_SQL = rolling_verdict_sql(
 
 def archive_files_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and rows per archive hour partition, to see which hours to compact first."""
-    return files_per_hour(read_usage_archive(spark, tables_dir))
+    return hour_file_counts(read_usage_archive(spark, tables_dir))
 

@@ -91,7 +91,7 @@ def batch_hour(prefix: str = "") -> Column:
     return F.format_string("%04d-%02d-%02dT%02d", y, m, d, h)
 
 
-def files_per_hour(archive: DataFrame) -> DataFrame:
+def hour_file_counts(archive: DataFrame) -> DataFrame:
     """Per archive hour partition: the files holding it and its rows.
 
     ``archive`` must be read straight from storage, since file names come from

@@ -220,7 +220,7 @@ def test_command_line_live_once_over_record_files(spark, scratch):
 def test_files_per_hour_match_the_files_on_disk(spark, scratch):
     from collections import Counter
 
-    from meterline.sources.archive import files_per_hour
+    from meterline.sources.archive import hour_file_counts
 
     tables = data_dir("sf0.001")
     history = os.path.join(scratch, "history")
@@ -229,6 +229,6 @@ def test_files_per_hour_match_the_files_on_disk(spark, scratch):
     for f in glob.glob(os.path.join(history, "year=*", "month=*", "day=*", "hour=*", "*.parquet")):
         parts = dict(p.split("=") for p in f.split(os.sep) if "=" in p)
         on_disk[tuple(int(parts[k]) for k in ("year", "month", "day", "hour"))] += 1
-    report = files_per_hour(read_history(spark, history)).collect()
+    report = hour_file_counts(read_history(spark, history)).collect()
     assert {tuple(r[:4]): r["files"] for r in report} == dict(on_disk)
     assert sum(r["rows"] for r in report) == read_history(spark, history).count()
