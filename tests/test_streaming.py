@@ -264,3 +264,37 @@ def test_record_tables_stored_as_directories_stream_too(spark, scratch):
 
     as_dirs = norm(stream_bytes_by_app_5min(spark, folder))
     assert as_dirs and as_dirs == norm(stream_bytes_by_app_5min(spark, source))
+
+
+def test_live_scale_options_give_the_same_windows(spark, scratch):
+    from tests.support import data_dir
+    from meterline.operators.skew import heavy_users
+    from meterline.sources.tables import USER_METADATA, read_usage_archive, table_path
+    from meterline.sources.users import read_live_users
+
+    tables = data_dir("odd")
+    hot = [r["id"] for r in heavy_users(read_usage_archive(spark, tables), 0.01).collect()]
+    assert hot
+
+    def run(name, users, hot_ids=None):
+        root = os.path.join(scratch, name)
+        await_all(
+            start_live_job(
+                file_message_stream(spark, tables, "usage_messages.parquet"), users, root,
+                rollups=[APP_SUM], archive=False, available_now=True, hot_ids=hot_ids,
+            )
+        )
+        out = read_rollup_table(spark, root, APP_SUM)
+        return sorted((tuple(r) for r in out.select("app", F.unix_micros("date"), "total_bytes").collect()), key=repr)
+
+    users_path = table_path(tables, USER_METADATA)
+    plain = run("plain", read_live_users(spark, users_path))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        partitioned = run("partitioned", read_live_users(spark, users_path, partitions=4))
+        salted = run("salted", read_live_users(spark, users_path), hot_ids=hot)
+    finally:
+        spark.conf.set(key, before)
+    assert plain and plain == partitioned == salted
