@@ -298,3 +298,29 @@ def test_live_scale_options_give_the_same_windows(spark, scratch):
     finally:
         spark.conf.set(key, before)
     assert plain and plain == partitioned == salted
+
+
+def test_archive_fed_rollups_survive_a_restart(spark, scratch):
+    from tests.support import data_dir
+    from meterline.sources.tables import read_messages, read_users
+    from meterline.streaming.live_job import read_live_tables
+
+    tables = data_dir("odd")
+    messages, users = read_messages(spark, tables), read_users(spark, tables)
+    split = messages.selectExpr("percentile_approx(timestamp, 0.5) AS t").first()["t"]
+    results = []
+    for fed in (False, True):
+        incoming = os.path.join(scratch, f"in-{fed}")
+        root = os.path.join(scratch, f"live-{fed}")
+        for part in (messages.where(F.col("timestamp") < split), messages.where(F.col("timestamp") >= split)):
+            part.write.mode("append").parquet(incoming)
+            await_all(
+                start_live_job(
+                    file_message_stream(spark, incoming), users, root, available_now=True, archive_fed=fed
+                )
+            )
+        df = read_live_tables(spark, root)
+        results.append(df.select("rollup", "key", F.unix_micros("date").alias("d"), "total_bytes", "fraude"))
+    direct, fed = results
+    assert direct.count() > 0
+    assert direct.exceptAll(fed).count() == 0 and fed.exceptAll(direct).count() == 0
