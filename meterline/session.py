@@ -67,3 +67,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def ensure_directory(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if it is missing, so a stream can start reading it before it fills."""
+    context = _context(spark)
+    if context is None:
+        import os
+
+        os.makedirs(path, exist_ok=True)
+        return
+    jvm = context._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).mkdirs(hadoop_path)

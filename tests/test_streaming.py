@@ -324,3 +324,24 @@ def test_archive_fed_rollups_survive_a_restart(spark, scratch):
     direct, fed = results
     assert direct.count() > 0
     assert direct.exceptAll(fed).count() == 0 and fed.exceptAll(direct).count() == 0
+
+
+def test_full_flow_runs_both_streams_side_by_side(spark, scratch):
+    from meterline.plans.full_flow import start_full_flow
+    from meterline.plans.hourly_job import read_hourly_tables
+
+    incoming = os.path.join(scratch, "in")
+    _add_file(spark, incoming, EVENTS)
+    root = os.path.join(scratch, "flow")
+    archive_query, follower = start_full_flow(
+        file_message_stream(spark, incoming), users_df(spark), root, processing_time=None
+    )
+    try:
+        archive_query.processAllAvailable()
+        follower.processAllAvailable()
+    finally:
+        archive_query.stop()
+        follower.stop()
+    got = read_hourly_tables(spark, os.path.join(root, "hourly")).where(F.col("rollup") == "app_1h_sum")
+    rows = sorted((tuple(r) for r in got.select("key", F.unix_seconds("date") - T0, "total_bytes").collect()), key=repr)
+    assert rows == [("chat", 0, None), ("video", 0, 58), ("web", 0, 109), ("web", 3600, 101)]
