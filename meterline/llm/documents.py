@@ -16,6 +16,8 @@ from meterline.sources.tables import read_table
 SPACE = b" \t\n\x0b\x0c\r"
 #: A word: a run of anything but ASCII white space, as a Java regular expression.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: Tasks over which the rows of one key are spread in a salted join.
+SALTS = 32
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +51,18 @@ def replace_columns(frame: DataFrame, columns: dict) -> DataFrame:
         *[F.col(f"`{c}`") for c in frame.columns if c not in columns],
         *[value.alias(name) for name, value in columns.items()],
     )
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows of documents to a small-rowed ``lookup``, one row per ``key``.
+
+    The rows of one key are spread over several tasks by ``doc_id``, so a key that a
+    third of all rows share does not end in one task.
+    """
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
+    spread = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    return (
+        rows.withColumn("_salt", salt)
+        .join(lookup.withColumn("_salt", spread), [key, "_salt"], how)
+        .drop("_salt")
+    )

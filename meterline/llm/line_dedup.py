@@ -7,7 +7,8 @@ and a line over the threshold stays only in the document with the largest
 
 Only 16-byte hashes are exploded and shuffled; texts move once, to meet the list
 of their own dropped keys. A key held by a large part of all documents is counted
-from partial sums, and its join is one that adaptive execution can split.
+from partial sums, and its rows are salted over several tasks when they meet the
+list of shared keys.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from meterline.llm.documents import (
     SPACE,
     read_documents,
     replace_columns,
+    salted_join,
     sha256_hex,
     text_bytes,
 )
 
-
 def line_hash(line: bytes, min_chars: int) -> bytes | None:
     """Hash of a line's key, or None if the key is shorter than ``min_chars`` code points."""
     key = line.strip(SPACE).lower()  # bytes.lower changes A-Z only
@@ -86,7 +87,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Data
         .where(F.col("n_docs") >= min_docs)
     )
     dropped = (
-        keys.join(shared, "key")
+        salted_join(keys, shared, "key")
         .where("doc_id <> keeper")
         .groupBy(F.col("doc_id").alias("_drop_id"))
         .agg(F.collect_set("key").alias("_drop_keys"))
