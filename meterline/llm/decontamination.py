@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.documents import read_documents, replace_columns, sha256_hex
+from meterline.llm.documents import materialize, read_documents, replace_columns, sha256_hex
 from meterline.sources.tables import read_table
 
 #: A word: a run of ASCII digits, ASCII letters and any characters beyond ASCII.
@@ -91,8 +91,10 @@ def candidate_diagonals(docs: DataFrame, phrases: DataFrame, window: int) -> Dat
         .groupBy("term")
         .agg(F.count("*").alias("frequency"))
     )
+    # Written first, so that the join knows its size and need not shuffle postings if it is small.
+    lookups = materialize(docs.sparkSession, rare_positions(phrases, frequency, window), "lookups")
     return (
-        postings.join(rare_positions(phrases, frequency, window), "term")
+        postings.join(lookups, "term")
         .groupBy("doc_id", "phrase", (F.col("position") - F.col("item_position")).alias("diagonal"))
         .agg(
             F.min("item_position").alias("low"),
