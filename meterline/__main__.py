@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import argparse
 import os
+from contextlib import nullcontext
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _jdbc_options() -> dict[str, str]:
@@ -59,13 +60,28 @@ def _reports() -> dict:
     return {f.__name__: f for f in functions}
 
 
+def _add_users(parser: argparse.ArgumentParser) -> None:
+    users = parser.add_mutually_exclusive_group(required=True)
+    users.add_argument("--users", help="Parquet customer table")
+    users.add_argument("--users-table", help="customer table of the database at --jdbc-url")
+
+
+def _users(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """The customer table of the database, if that is asked for."""
+    if not args.users_table:
+        return None
+    from meterline.sources.jdbc import read_jdbc
+
+    return read_jdbc(spark, args.jdbc_url, args.users_table, _jdbc_options())
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="meterline")
     sub = parser.add_subparsers(dest="command", required=True)
 
     hourly = sub.add_parser("hourly", help="run the hourly job over archived hours")
     hourly.add_argument("--archive", required=True)
-    hourly.add_argument("--users", required=True)
+    _add_users(hourly)
     hourly.add_argument("--tables", required=True)
     hourly.add_argument("--history", required=True)
     hourly.add_argument("--hour", action="append", help="instant with any UTC offset; repeatable")
@@ -89,7 +105,7 @@ def main(argv: list[str] | None = None) -> None:
 
     live = sub.add_parser("live", help="run the live job until stopped")
     live.add_argument("--root", required=True, help="folder of result tables, archive and checkpoints")
-    live.add_argument("--users", required=True, help="Parquet customer table")
+    _add_users(live)
     src = live.add_mutually_exclusive_group(required=True)
     src.add_argument("--kafka", help="bootstrap servers")
     src.add_argument("--records", help="folder of record files")
@@ -97,8 +113,10 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("--max-offsets-per-trigger")
     live.add_argument("--trigger", default="1 minute")
     live.add_argument("--rocksdb", action="store_true")
-    live.add_argument("--archive-fed", action="store_true", help="rollups read the archive, not the topic")
+    live.add_argument("--topic-fed", action="store_true", help="rollups read the topic, not the archive")
     live.add_argument("--once", action="store_true", help="process what is there, then stop")
+    live.add_argument("--console", action="store_true", help="also print each closed window")
+    live.add_argument("--hourly", action="store_true", help="instead of live rollups, run the hourly job as hours close")
     live.add_argument("--jdbc-url")
 
     report = sub.add_parser("report", help="write one report of a table folder to Parquet")
@@ -117,7 +135,7 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("give --hour or --all")
         run_hourly_batch(
             read_archive(spark, args.archive),
-            spark.read.parquet(args.users),
+            _users(spark, args) or spark.read.parquet(args.users),
             args.tables,
             args.history,
             hours=None if args.all else args.hour,
@@ -149,7 +167,8 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif args.command == "live":
         from meterline.sources.messages import file_message_stream, kafka_message_stream
-        from meterline.sources.users import read_live_users
+        from meterline.plans.full_flow import start_full_flow
+        from meterline.sources.users import follow_users, read_live_users
         from meterline.streaming.live_job import ROCKSDB_STATE_STORE, start_live_job
         from meterline.streaming.runner import await_all
 
@@ -160,21 +179,26 @@ def main(argv: list[str] | None = None) -> None:
             messages = kafka_message_stream(spark, args.kafka, args.topic, options)
         else:
             messages = file_message_stream(spark, args.records)
-        queries = start_live_job(
-            messages,
-            read_live_users(spark, args.users),
-            args.root,
-            available_now=args.once,
-            processing_time=None if args.once else args.trigger,
-            jdbc_url=args.jdbc_url,
-            jdbc_options=_jdbc_options(),
-            state_store_provider=ROCKSDB_STATE_STORE if args.rocksdb else None,
-            archive_fed=args.archive_fed,
-        )
-        if args.once:
-            await_all(queries)
-        else:
-            spark.streams.awaitAnyTermination()
+        database_users = _users(spark, args)
+        users = database_users or read_live_users(spark, args.users)
+        with nullcontext() if database_users else follow_users(spark, args.users):
+            if args.hourly:
+                await_all(start_full_flow(messages, users, args.root, args.trigger))
+                return
+            await_all(
+                start_live_job(
+                    messages,
+                    users,
+                    args.root,
+                    available_now=args.once,
+                    processing_time=None if args.once else args.trigger,
+                    jdbc_url=args.jdbc_url,
+                    jdbc_options=_jdbc_options(),
+                    console=args.console,
+                    state_store_provider=ROCKSDB_STATE_STORE if args.rocksdb else None,
+                    archive_fed=not args.topic_fed,
+                )
+            )
     elif args.command == "report":
         reports = _reports()
         if args.name not in reports:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -23,8 +24,14 @@ STRICT_JSON = {
     "allowComments": "false",
 }
 
-# The parser stops after the first object; this rejects anything after it.
-_ENDS_WITH_OBJECT = r"\}[ \t\r\n]*$"
+# A member whose text is wanted, holding a bare number.
+_NUMBER_AS_TEXT = (
+    r'(?<!\\)"(id|antenna_id|app)"(\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+)
+# One object without others inside it.
+_FLAT_OBJECT = r"^[^{]*\{[^{]*$"
+_END = "_end"
+_CLOSED_EVENT = T.ArrayType(T.StructType([*EVENT_SCHEMA.fields, T.StructField(_END, T.StringType())]))
 
 
 def value_text(value: str | Column = "value") -> Column:
@@ -41,8 +48,21 @@ def decode_event(value: str | Column = "value") -> Column:
     as its text. Member names match exactly.
     """
     text = value_text(value)
-    parsed = F.from_json(text, EVENT_SCHEMA, STRICT_JSON)
-    return F.when(text.rlike(_ENDS_WITH_OBJECT), parsed)
+    # The parser would render numbers anew; quoted, they keep their text.
+    quoted = F.when(
+        text.rlike(_FLAT_OBJECT), F.regexp_replace(text, _NUMBER_AS_TEXT, r'"$1"$2"$3"')
+    ).otherwise(text)
+    # The parser stops after the first complete value and ignores what follows. As the first
+    # of two array elements, the text must be one value for the second to be found: a mark
+    # that no record can hold, since it is the text's own hash.
+    mark = F.hex(F.xxhash64(text))
+    closed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(closed, _CLOSED_EVENT, STRICT_JSON)
+    complete = F.filter(
+        F.array(parsed), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))[_END] == mark)
+    )
+    event = F.get(F.get(complete, F.lit(0)), F.lit(0))
+    return event
 
 
 def no_usable_field(prefix: str = "") -> Column:

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest whole number of seconds a Spark timestamp (microseconds in a long)
-# can hold. Larger values have no instant and are treated as missing time
-# instead of failing the job under ANSI overflow checks.
-MAX_EPOCH_SECONDS = 9_223_372_036_854
+# Event times beyond this many seconds from the epoch count as missing. A Spark
+# timestamp holds 9,223,372,036,854 seconds; the margin of some 700 years keeps window
+# ends and differences to other times within range too, so that no single record can stop
+# a job. ``usage_record_accounting`` counts the records this leaves out of the totals.
+MAX_EPOCH_SECONDS = 9_200_000_000_000
 
 _SECONDS_PER_DAY = 86_400
 _SECONDS_PER_HOUR = 3_600

@@ -46,8 +46,9 @@ def error_antennas_by_model(
         _status_rows(status)
         .where(F.col("value") == F.lit(ERROR_VALUE))
         .select("id", "date", *keys)
-        .distinct()
     )
+    if exact:
+        errors = errors.distinct()
     models = antennas.select("id", "model", "version").distinct()
     joined = errors.join(models, "id")
     if exact:

@@ -14,15 +14,14 @@ def _sum_per_date(rollup: DataFrame, name: str) -> DataFrame:
     return rollup.groupBy("date").agg(F.sum("total_bytes").alias(name))
 
 
-def rollup_consistency(joined: DataFrame) -> DataFrame:
-    """Per date of the app rollup: the app, antenna and email byte sums and their agreement.
+def rollup_consistency(by_app: DataFrame, by_antenna: DataFrame, by_email: DataFrame) -> DataFrame:
+    """Per date of the app rollup: the byte sums of all three rollups and their agreement.
 
-    ``joined`` is :func:`meterline.operators.rollups.joined_usage` output with
-    keys ``app`` and ``antenna_id`` and user key ``email``.
+    Takes the rollups' own rows, so a fault in any of them shows.
     """
-    app = _sum_per_date(total_bytes(joined, ["app"]), "app_bytes")
-    antenna = _sum_per_date(total_bytes(joined, ["antenna_id"]), "antenna_bytes")
-    email = _sum_per_date(total_bytes(joined, ["email"]), "email_bytes")
+    app = _sum_per_date(by_app, "app_bytes")
+    antenna = _sum_per_date(by_antenna, "antenna_bytes")
+    email = _sum_per_date(by_email, "email_bytes")
     out = app.join(antenna, "date", "left").join(email, "date", "left")
     consistent = F.col("app_bytes").eqNullSafe(F.col("antenna_bytes")) & F.col(
         "app_bytes"

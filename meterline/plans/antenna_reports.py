@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +12,8 @@ from meterline.operators.antenna import error_antennas_by_model, status_shares,
 from meterline.schemas import PARTITION_COLUMNS
 from meterline.session import run_folder
 from meterline.functions.time import hour_fields
-from meterline.plans.hourly_job import BATCH_HOUR, hour_clustered
-from meterline.sinks.tables import replace_partitions
+from meterline.plans.hourly_job import BATCH_HOUR, hour_clustered, hours_run
+from meterline.sinks.tables import replace_hours
 from meterline.sources.archive import Hour, batch_hour, filed, hours_predicate
 from meterline.sources.tables import read_antenna_status, read_antennas, read_usage_archive, read_users
 
@@ -78,30 +77,26 @@ def run_antenna_status_hours(
     """Write error counts and status shares for archived status hours (None: all).
 
     Hours are selected by the status archive's partition columns. Both tables
-    are partitioned by the hour run (``batch_hour``) and written with dynamic
-    overwrite, so a rerun replaces those hours' rows and a backfill is one run.
+    are partitioned by the hour run (``batch_hour``). A rerun replaces those hours'
+    rows, and a backfill is one run.
     """
     rows = filed(status)
     if hours is not None:
         rows = rows.where(hours_predicate(list(hours)))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     run_hour = list(PARTITION_COLUMNS)
 
     def labelled(df: DataFrame) -> DataFrame:
         return df.withColumn(BATCH_HOUR, batch_hour()).drop(*run_hour)
 
-    try:
-        errors = labelled(error_antennas_by_model(rows, antennas, exact=exact, keys=run_hour))
-        shares = labelled(status_shares(rows, keys=run_hour))
-        paths = {
-            ERRORS_TABLE: f"{tables_root}/{ERRORS_TABLE}",
-            PERCENT_TABLE: f"{tables_root}/{PERCENT_TABLE}",
-        }
-        replace_partitions(hour_clustered(errors, [BATCH_HOUR]), paths[ERRORS_TABLE], [BATCH_HOUR])
-        replace_partitions(hour_clustered(shares, [BATCH_HOUR]), paths[PERCENT_TABLE], [BATCH_HOUR])
-    finally:
-        rows.unpersist()
-    return paths
+    tables = {
+        ERRORS_TABLE: labelled(error_antennas_by_model(rows, antennas, exact=exact, keys=run_hour)),
+        PERCENT_TABLE: labelled(status_shares(rows, keys=run_hour)),
+    }
+    for name, result in tables.items():
+        replace_hours(
+            hour_clustered(result, [BATCH_HOUR]), f"{tables_root}/{name}", [BATCH_HOUR], hours_run(hours)
+        )
+    return {name: f"{tables_root}/{name}" for name in tables}
 
 
 def run_antenna_status_hour(
@@ -192,7 +187,7 @@ WITH e AS (
   SELECT a.antenna_id, make_timestamp((a.timestamp - (a.timestamp % 3600 + 3600) % 3600) * 1000000) AS date,
          a.bytes
   FROM usage_archive a JOIN user_metadata u ON a.id = u.id
-  WHERE a.timestamp BETWEEN -9223372036854 AND 9223372036854
+  WHERE a.timestamp BETWEEN -9200000000000 AND 9200000000000
 ), per AS (
   SELECT antenna_id, date, sum(bytes) AS total FROM e GROUP BY antenna_id, date
 ), m AS (SELECT DISTINCT id, model, version FROM antenna_metadata)

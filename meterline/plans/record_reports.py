@@ -64,7 +64,7 @@ def record_lateness_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 RECORD_LATENESS_BY_HOUR_SQL = f"""
 WITH d AS (
   SELECT epoch_us(broker_time) - epoch_us(broker_time) % 3600000000 AS h,
-         epoch_us(broker_time) - CASE WHEN timestamp BETWEEN -9223372036854 AND 9223372036854
+         epoch_us(broker_time) - CASE WHEN timestamp BETWEEN -9200000000000 AND 9200000000000
                                       THEN timestamp * 1000000 END AS lag
   FROM ({DECODED_RECORDS_SQL})
 )

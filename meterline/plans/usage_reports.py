@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline.operators.checks import rollup_consistency
 from meterline.operators.enrich import enrich_with_users
 from meterline.operators.quota import exceeders, quota_verdicts, rolling_quota_verdicts
-from meterline.operators.rollups import bytes_by_email, bytes_by_key, joined_usage
+from meterline.operators.rollups import bytes_by_email, bytes_by_key
 from meterline.operators.skew import heavy_users
 from meterline.sources.archive import hour_file_counts, null_partition_rows, select_hour
 from meterline.sources.tables import read_usage_archive, read_users
@@ -28,22 +28,16 @@ DEFAULT_HOUR = "2026-02-25T15:30:00+01:00"
 # Event time and hour start in plain SQL: epoch seconds, floored to the hour,
 # limited to the instants a microsecond timestamp can hold.
 _HOUR_START = "make_timestamp((a.timestamp - (a.timestamp % 3600 + 3600) % 3600) * 1000000)"
-_KNOWN_TIME = "a.timestamp BETWEEN -9223372036854 AND 9223372036854"
+_KNOWN_TIME = "a.timestamp BETWEEN -9200000000000 AND 9200000000000"
 
 
-# Users above this share of events get their join salted.
+# Users above this share of events count as hot.
 HOT_USER_SHARE = 0.01
 
 
 def enrich_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived events joined to their customer rows (name, email, quota).
-
-    Users holding at least 1% of events are found first (a count per id, which
-    reads only that column), and their part of the join is salted.
-    """
-    archive = read_usage_archive(spark, tables_dir)
-    hot = [r["id"] for r in heavy_users(archive, HOT_USER_SHARE).select("id").collect()]
-    return enrich_with_users(archive, read_users(spark, tables_dir), hot_ids=hot)
+    """Archived events joined to their customer rows (name, email, quota)."""
+    return enrich_with_users(read_usage_archive(spark, tables_dir), read_users(spark, tables_dir))
 
 
 ENRICH_USAGE_SQL = """
@@ -115,13 +109,8 @@ SELECT email, date, total_bytes FROM ({QUOTA_VERDICT_HOURLY_SQL}) v WHERE fraude
 
 def hourly_rollup_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour, the app, antenna and email rollups' byte sums and whether they agree."""
-    joined = joined_usage(
-        read_usage_archive(spark, tables_dir),
-        read_users(spark, tables_dir),
-        keys=["app", "antenna_id"],
-        user_keys=["email"],
-    )
-    return rollup_consistency(joined)
+    rollups = (bytes_by_app_hourly, bytes_by_antenna_hourly, bytes_by_email_hourly)
+    return rollup_consistency(*[rollup(spark, tables_dir) for rollup in rollups])
 
 
 HOURLY_ROLLUP_CONSISTENCY_SQL = f"""

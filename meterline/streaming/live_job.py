@@ -2,8 +2,8 @@
 
 One streaming query per output, each with its own checkpoint under the job's
 root: the archive writer, and app, antenna, email and quota rollups appending
-their closed windows to their tables. Every query reads the source itself, as
-separate Kafka consumers would. The customer table is joined as a static
+their closed windows to their tables. The archive writer reads the source; the
+rollups follow the archive, or read the source themselves. The customer table is joined as a static
 DataFrame; Spark re-runs that side on every micro-batch, so a table read over
 JDBC reflects new and changed customers from the next micro-batch on.
 Restarting with the same root resumes each query from its checkpoint: open
@@ -28,10 +28,10 @@ from meterline.sinks.jdbc import jdbc_batch_writer
 from meterline.streaming.archive import start_archive
 from meterline.streaming.rollups import LIVE_ROLLUPS, LiveRollup, live_rollup
 from meterline.streaming.runner import (
-    shuffle_partitions,
     start_console,
     start_foreach_batch,
     start_parquet,
+    started_with,
 )
 
 
@@ -81,7 +81,7 @@ def start_live_job(
     console: bool = False,
     hot_ids: Sequence[str] | None = None,
     state_store_provider: str | None = None,
-    archive_fed: bool = False,
+    archive_fed: bool | None = None,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the job's queries; returns them (already finished with ``available_now``).
@@ -90,11 +90,11 @@ def start_live_job(
     tables named after each rollup (appended per micro-batch, tagged with its
     id in ``batch_id``). ``console`` adds a console query per rollup.
     ``state_store_provider`` (for example :data:`ROCKSDB_STATE_STORE`, for
-    rollups with many keys) is set on the session before the queries first
-    start; a query keeps the provider its checkpoint was created with.
+    rollups with many keys) applies to queries that start without a checkpoint; a
+    query keeps the provider its checkpoint was created with.
 
-    With ``archive_fed`` only the archive writer reads the source and parses
-    the JSON; the rollups stream the archive's committed files instead, so
+    With ``archive_fed``, the default where an archive is written, only the archive
+    writer reads the source and parses the JSON; the rollups stream the archive's committed files instead, so
     the topic is read once and each record parsed once. The archive's file log
     makes that hand-over exactly once. With ``available_now`` the archive is
     completed before the rollups start.
@@ -104,11 +104,12 @@ def start_live_job(
     session's own setting is left as it was. A query restarted from its
     checkpoint keeps the count it was created with.
     """
-    with shuffle_partitions(messages.sparkSession, state_partitions):
-        if state_store_provider:
-            messages.sparkSession.conf.set(
-                "spark.sql.streaming.stateStore.providerClass", state_store_provider
-            )
+    archive_fed = archive if archive_fed is None else archive_fed
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions) if state_partitions else None,
+        "spark.sql.streaming.stateStore.providerClass": state_store_provider,
+    }
+    with started_with(messages.sparkSession, settings):
         layout = LiveJobLayout(root)
         started: list[StreamingQuery] = []
         if archive or archive_fed:
@@ -153,7 +154,12 @@ def start_live_job(
                 )
             if console:
                 started.append(
-                    start_console(result, layout.checkpoint(rollup.table + "_console"))
+                    start_console(
+                        result,
+                        layout.checkpoint(rollup.table + "_console"),
+                        available_now=available_now,
+                        processing_time=processing_time,
+                    )
                 )
         return started
 
