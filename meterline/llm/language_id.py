@@ -51,8 +51,12 @@ def train_language_model(labelled: DataFrame, **options) -> ByteGru | None:
     Learns from ``SAMPLE_DOCS`` documents a language, chosen by the hash of their text.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = known.withColumn("place", F.row_number().over(by_hash)).where(f"place <= {SAMPLE_DOCS}")
+    # Twice the share needed, by hash, so that only about the sample is sorted.
+    order = F.xxhash64("text")
+    share = known.groupBy("lang").agg((2.0 * SAMPLE_DOCS / F.count("*")).alias("share"))
+    near = known.join(share, "lang").where(F.pmod(order, F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    by_hash = Window.partitionBy("lang").orderBy(order, "text")
+    sample = near.withColumn("place", F.row_number().over(by_hash)).where(f"place <= {SAMPLE_DOCS}")
     words = (
         sample.select("lang", F.explode(split_words(text_bytes())).alias("word"))
         .groupBy("lang", "word")

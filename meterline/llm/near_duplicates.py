@@ -12,19 +12,19 @@ set of one shingle fills them. Bands of six equal coordinates make two sets cand
 Documents with equal sets collapse into one node first. A band bucket of n nodes is not
 expanded into n * n pairs. Its nodes are compared with the bucket's first node, then those still
 apart with another one; what is still in another group then is compared with every
-node of its buckets. So no candidate pair between groups stays unchecked, while pairs
-within a group, which change nothing, are skipped.
+node of its buckets whose whole sketch is near enough. So no candidate pair between
+groups stays unchecked, while pairs within a group, which change nothing, are skipped.
 """
 
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,11 @@ from meterline.llm.documents import materialize, read_documents, salted_join, te
 BANDS, BAND_ROWS = 45, 6
 #: Likeness that links two documents, in percent.
 LIKENESS = 80
+#: Bits kept of each coordinate for a quick look at a pair, and the 64-bit words they fill.
+BITS, BIT_WORDS = 4, 20
+#: Coordinates in which these may differ. At likeness 0.8, 51 of the 270 do, and more than
+#: this many about once in a million pairs.
+MOST_DIFFERENT = 84
 
 #: Odd 64-bit multipliers of the hash functions.
 MIX_A, MIX_B, MIX_C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -85,28 +90,42 @@ def band_keys(sketch: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def low_bits(sketch: np.ndarray) -> np.ndarray:
+    """The lowest ``BITS`` bits of all coordinates, a plane of bits after the other."""
+    planes = np.zeros((BITS, 64 * BIT_WORDS // BITS), np.uint8)
+    for k in range(BITS):
+        planes[k, : len(sketch)] = sketch >> np.uint64(k) & np.uint64(1)
+    return np.packbits(planes).view(np.int64)
+
+
 SKETCH = T.StructType(
     [
         T.StructField("n_shingles", T.LongType()),
         T.StructField("set_key", T.BinaryType()),
         T.StructField("bands", T.ArrayType(T.LongType())),
+        T.StructField("bits", T.ArrayType(T.LongType())),
     ]
 )
 
 
 @F.arrow_udf(SKETCH)
 def sketched(texts: pa.Array) -> pa.Array:
-    sizes, keys, bands = [], [], []
+    sizes, keys, bands, bits = [], [], [], []
     for text in texts:
         hashes = shingle_hashes(text.as_py())
         sizes.append(len(hashes))
         keys.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
-        bands.append(
-            band_keys(similarity_sketch(hashes, BANDS * BAND_ROWS), BANDS, BAND_ROWS) if len(hashes) else []
-        )
+        sketch = similarity_sketch(hashes, BANDS * BAND_ROWS) if len(hashes) else None
+        bands.append([] if sketch is None else band_keys(sketch, BANDS, BAND_ROWS))
+        bits.append([] if sketch is None else low_bits(sketch))
     return pa.StructArray.from_arrays(
-        [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-        ["n_shingles", "set_key", "bands"],
+        [
+            pa.array(sizes, pa.int64()),
+            pa.array(keys, pa.binary()),
+            pa.array(bands, pa.list_(pa.int64())),
+            pa.array(bits, pa.list_(pa.int64())),
+        ],
+        ["n_shingles", "set_key", "bands", "bits"],
     )
 
 
@@ -133,6 +152,19 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _may_be_alike(first: str, second: str) -> Column:
+    """Whether two ``bits`` columns differ in few enough coordinates."""
+    words = BIT_WORDS // BITS
+    differ = [
+        reduce(
+            Column.bitwiseOR,
+            [F.col(first)[w + k * words].bitwiseXOR(F.col(second)[w + k * words]) for k in range(BITS)],
+        )
+        for w in range(words)
+    ]
+    return reduce(Column.__add__, [F.bit_count(d) for d in differ]) <= MOST_DIFFERENT
+
+
 def _apart(members: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Members with their group, and those outside the largest group of their bucket."""
     grouped = members.join(groups.withColumnRenamed("component", "grp"), "node", "left").withColumn(
@@ -170,9 +202,9 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("node"),
         F.count("*").alias("copies"),
         F.first("bands").alias("bands"),
-        F.first("n_shingles").alias("n"),
+        F.first("bits").alias("bits"),
     )
-    rows = sets.select("node", "n", F.explode("bands").alias("bucket"))
+    rows = sets.select("node", F.explode("bands").alias("bucket"))
     buckets = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("head"))
     members = materialize(
         spark, rows.join(buckets.where("size > 1").drop("size"), "bucket"), "members"
@@ -195,12 +227,14 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     # What is still apart, against every node of another group in its buckets.
     grouped, apart = _apart(members, groups)
-    others = grouped.select(
-        "bucket", F.col("node").alias("v"), F.col("grp").alias("other"), F.col("n").alias("m")
+    bits = sets.select("node", "bits")
+    others = grouped.join(bits, "node").select(
+        "bucket", F.col("node").alias("v"), F.col("grp").alias("other"), F.col("bits").alias("other_bits")
     )
     pairs = (
-        apart.join(others, "bucket")
-        .where(f"grp <> other AND 100 * least(n, m) >= {LIKENESS} * greatest(n, m)")
+        apart.join(bits, "node")
+        .join(others, "bucket")
+        .where((F.col("grp") != F.col("other")) & _may_be_alike("bits", "other_bits"))
         .select(F.col("node").alias("u"), "v")
     )
     groups = connected_components(spark, _verified(pairs, texts).union(_as_links(groups)))
