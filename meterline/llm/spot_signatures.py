@@ -1,8 +1,8 @@
 """Fingerprint documents by the content words that follow common words (SpotSigs).
 
 Common words such as "the" or "und" are spread evenly over running text and are rare
-in menus and lists. Each run of them is an anchor; an anchor with the next two content words
-is a spot signature. The set of signatures describes a document, and the likeness of two
+in menus and lists. One right before a content word is an anchor; an anchor with the next two
+content words is a spot signature. The set of signatures describes a document, and the likeness of two
 documents is the Jaccard likeness of their sets.
 
 A fingerprint is the sorted sequence of the smallest 32-bit hashes of the set, at most
@@ -14,6 +14,7 @@ Everything is DataFrame expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,9 +36,11 @@ al como con del el ella ellos era esta este ha lo los las más no para pero por
 SIZE = 128
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Group 1 is the anchor, possibly empty; group 2 the content word after it.
-SPOT_PATTERN = rf"((?:(?:{'|'.join(sorted(set(COMMON_WORDS)))}){_GAP})*)({_WORD})"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def spot_hashes(text: Column) -> Column:
@@ -47,21 +50,33 @@ def spot_hashes(text: Column) -> Column:
     tell texts apart. A text without words has its own hash as its only signature, and a
     NULL or empty text has none.
     """
-    lower = F.lower(text)
-    anchors = F.regexp_extract_all(lower, F.lit(SPOT_PATTERN), F.lit(1))
-    words = F.regexp_extract_all(lower, F.lit(SPOT_PATTERN), F.lit(2))
-
-    def chained(anchors: Column, words: Column) -> Column:
-        following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
-        chains = F.arrays_zip(anchors.alias("a"), words.alias("w"), following.alias("f"))
-        number = lambda x: F.shiftrightunsigned(F.xxhash64(x["a"], x["w"], x["f"]), 32)
-        spots = F.transform(F.filter(chains, lambda x: x["a"] != ""), number)
-        every = F.transform(chains, number)
-        return F.when(F.size(spots) > 0, spots).otherwise(every)
+    common = sorted(set(COMMON_WORDS))
+
+    def with_anchor(words: Column) -> Column:
+        """Content words, each with the common word right before it, or NULL."""
+        before = F.concat(F.array(F.lit(None).cast("string")), words)
+        pairs = F.zip_with(
+            words, before, lambda w, b: F.struct(w.alias("w"), F.when(b.isin(common), b).alias("anchor"))
+        )
+        return F.filter(pairs, lambda x: x["w"].isNotNull() & ~x["w"].isin(common))
+
+    def chained(content: Column) -> Column:
+        following = F.slice(content, 2, F.greatest(F.size(content), F.lit(1)))
+        number = lambda a, b: F.shiftrightunsigned(F.xxhash64(a["anchor"], a["w"], b["w"]), 32)
+        spots = F.filter(
+            F.zip_with(content, following, lambda a, b: F.when(a["anchor"].isNotNull(), number(a, b))),
+            lambda x: x.isNotNull(),
+        )
+        return _let(spots, lambda s: F.when(F.size(s) > 0, s).otherwise(F.zip_with(content, following, number)))
 
+    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
     own = F.when(text != "", F.array(F.shiftrightunsigned(F.xxhash64(text), 32)))
-    found = F.when(F.size(words) > 0, chained(anchors, words)).otherwise(own)
-    return F.sort_array(F.array_distinct(F.coalesce(found, F.array().cast("array<bigint>"))))
+    found = _let(_let(words, with_anchor), chained)
+    none = F.array().cast("array<bigint>")
+    return _let(
+        F.coalesce(found, none),
+        lambda f: F.sort_array(F.array_distinct(F.when(F.size(f) > 0, f).otherwise(F.coalesce(own, none)))),
+    )
 
 
 def sketch(text: Column) -> Column:
