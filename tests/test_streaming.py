@@ -334,7 +334,7 @@ def test_full_flow_runs_both_streams_side_by_side(spark, scratch):
     _add_file(spark, incoming, EVENTS)
     root = os.path.join(scratch, "flow")
     archive_query, follower = start_full_flow(
-        file_message_stream(spark, incoming), users_df(spark), root, processing_time=None
+        file_message_stream(spark, incoming), users_df(spark), root, processing_time=None, hourly_time=None
     )
     try:
         archive_query.processAllAvailable()
