@@ -5,8 +5,8 @@ in menus and lists. One right before a content word is an anchor; an anchor with
 content words is a spot signature. The set of signatures describes a document, and the likeness of two
 documents is the Jaccard likeness of their sets.
 
-A fingerprint is the sorted sequence of the smallest 32-bit hashes of the set, at most
-``SIZE`` of them. It is the whole set for short texts, and gives an estimate for long ones.
+A fingerprint is the sorted sequence of the 32-bit hashes of the whole set, however long the
+text, so every signature that an edit adds or removes shows in it.
 
 Everything is DataFrame expressions.
 """
@@ -32,9 +32,6 @@ sont sur un une
 al como con del el ella ellos era esta este ha lo los las más no para pero por su sus una y
 """.split()
 
-#: Hashes in a fingerprint, at most.
-SIZE = 128
-
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -43,6 +40,11 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _high_half(hashed: Column) -> Column:
+    """The upper 32 bits as an int, which takes half the room of a long when sets are shuffled."""
+    return F.shiftright(hashed, 32).cast("int")
+
+
 def spot_hashes(text: Column) -> Column:
     """Sorted distinct hashes of a text's signatures.
 
@@ -62,7 +64,7 @@ def spot_hashes(text: Column) -> Column:
 
     def chained(content: Column) -> Column:
         following = F.slice(content, 2, F.greatest(F.size(content), F.lit(1)))
-        number = lambda a, b: F.shiftrightunsigned(F.xxhash64(a["anchor"], a["w"], b["w"]), 32)
+        number = lambda a, b: _high_half(F.xxhash64(a["anchor"], a["w"], b["w"]))
         spots = F.filter(
             F.zip_with(content, following, lambda a, b: F.when(a["anchor"].isNotNull(), number(a, b))),
             lambda x: x.isNotNull(),
@@ -70,29 +72,29 @@ def spot_hashes(text: Column) -> Column:
         return _let(spots, lambda s: F.when(F.size(s) > 0, s).otherwise(F.zip_with(content, following, number)))
 
     words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
-    own = F.when(text != "", F.array(F.shiftrightunsigned(F.xxhash64(text), 32)))
+    own = F.when(text != "", F.array(_high_half(F.xxhash64(text))))
     found = _let(_let(words, with_anchor), chained)
-    none = F.array().cast("array<bigint>")
+    none = F.array().cast("array<int>")
     return _let(
         F.coalesce(found, none),
         lambda f: F.sort_array(F.array_distinct(F.when(F.size(f) > 0, f).otherwise(F.coalesce(own, none)))),
     )
 
 
-def sketch(text: Column) -> Column:
-    return F.slice(spot_hashes(text), 1, SIZE)
+def likeness(first: Column, second: Column) -> Column:
+    """Jaccard likeness of two sets of hashes, from 0 to 1; two empty sets are alike."""
 
+    def of(both: Column) -> Column:
+        either = F.size(first) + F.size(second) - both
+        return F.when(either == 0, 1.0).otherwise(both / either)
 
-def sketch_likeness(first: Column, second: Column) -> Column:
-    """Jaccard likeness of two sketched sets, from 0 to 1; two empty sets are alike."""
-    smallest = F.slice(F.sort_array(F.array_union(first, second)), 1, SIZE)
-    both = F.size(F.array_intersect(smallest, F.array_intersect(first, second)))
-    return F.when(F.size(smallest) == 0, 1.0).otherwise(both / F.size(smallest))
+    return _let(F.size(F.array_intersect(first, second)), of)
 
 
-def fingerprint(sketched: Column) -> Column:
-    """A sketch as text: hexadecimal numbers separated by blanks."""
-    return F.array_join(F.transform(sketched, lambda x: F.lower(F.hex(x))), " ")
+def fingerprint(hashes: Column) -> Column:
+    """A set of hashes as text: hexadecimal numbers separated by blanks."""
+    unsigned = lambda x: x.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))
+    return F.array_join(F.transform(hashes, lambda x: F.lower(F.hex(unsigned(x)))), " ")
 
 
 def similar_documents(queries: DataFrame, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -115,12 +117,10 @@ def similar_documents(queries: DataFrame, docs: DataFrame, threshold: float = 0.
 
     near = F.explode(F.array(*[F.col("length") + i for i in (-1, 0, 1)])).alias("length")
     looked_up = prefixed(queries, "query").select("query", "query_set", "hash", near)
-    common = F.size(F.array_intersect("query_set", "doc_set"))
-    likeness = common / (F.size("query_set") + F.size("doc_set") - common)
     return (
         looked_up.join(prefixed(docs, "doc"), ["length", "hash"])
         .where(F.least(F.size("query_set"), F.size("doc_set")) >= threshold * F.greatest(F.size("query_set"), F.size("doc_set")))
-        .select(F.col("query").alias("query_id"), F.col("doc").alias("doc_id"), likeness.alias("likeness"))
+        .select(F.col("query").alias("query_id"), F.col("doc").alias("doc_id"), likeness(F.col("query_set"), F.col("doc_set")).alias("likeness"))
         .where(F.col("likeness") >= threshold - 1e-9)
         .distinct()
     )
@@ -166,23 +166,23 @@ def fingerprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     likeness to the next document.
     """
     docs = read_documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(spark, docs.withColumn("sketch", sketch(F.col("text"))), ["sketch"])
+    pairs = with_next(spark, docs.withColumn("spots", spot_hashes(F.col("text"))), ["spots"])
     n = F.char_length("text")
     third = F.floor(n / 3).cast("int")
     edited = F.concat(
         F.substring("text", F.lit(1), n - third), F.substring(F.col("next.text"), F.lit(1), third)
     )
     return (
-        pairs.select("doc_id", n.cast("long").alias("n_chars"), "sketch", "next.sketch", edited.alias("edited"))
+        pairs.select("doc_id", n.cast("long").alias("n_chars"), "spots", "next.spots", edited.alias("edited"))
         .toDF("doc_id", "n_chars", "own", "following", "edited")
-        .withColumn("changed", sketch(F.col("edited")))
+        .withColumn("changed", spot_hashes(F.col("edited")))
         .select(
             "doc_id",
             "n_chars",
             sha256_hex(F.col("edited")).alias("edited_sha256"),
             fingerprint(F.col("own")).alias("fingerprint"),
             fingerprint(F.col("changed")).alias("edited_fingerprint"),
-            sketch_likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-            sketch_likeness(F.col("own"), F.col("following")).alias("near_next"),
+            likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+            likeness(F.col("own"), F.col("following")).alias("near_next"),
         )
     )
