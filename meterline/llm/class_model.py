@@ -4,14 +4,15 @@ Words are assigned to classes by exchange clustering: each word in turn may move
 class where it raises the likelihood of the training text most. A text's probability is that
 of its class transitions times that of each word within its class.
 
-The words that make up at least one in 2,000 of all tokens are clustered one by one, so
-there can be at most 2,000 of them. Rarer words are clustered by their last two
-bytes, and within such a group each word is as likely as its own count says. So every
-word of the corpus has a class and a count.
-
-Words and neighbouring units are counted by Spark over all training texts. The exchange
-itself needs only the unit-by-unit counts, a matrix of at most 2,513 rows, and runs on the
-driver. Counts of rare words stay in a table and are joined to the documents' rare words.
+Every word of the training texts is clustered by its own neighbours, in two steps:
+
+1. The 1,000 most frequent words, and groups of the others by their last two bytes, are
+   exchanged one after another on the driver. This needs a matrix of 1,513 rows at most.
+2. Each other word starts in the class of its group and moves to its own best class. Words are
+   exchanged side by side by Spark, from a table of how often each class stands next to each word.
+
+Counts and classes of all words stay in a table. Tasks get those of frequent words, and the
+others are joined to the documents' rare words. A word never seen has the class of its group.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ from meterline.llm.documents import materialize, read_documents, text_bytes
 
 #: The token after a text's last word.
 END = b""
-#: Share of all tokens from which a word is clustered by itself.
-UNIT_SHARE = 5e-4
-#: Share of all tokens from which a word's count is sent along with the model.
+#: The most frequent words, whose classes are found first.
+FIRST_WORDS = 1000
+#: Share of all tokens from which a word's count and class are sent along with the model.
 SENT_SHARE = 4e-6
 #: Groups of rarer words, by the hash of their last two bytes.
 ENDINGS = 512
@@ -65,7 +66,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Units:
-    """What is clustered: the end of a text, frequent words, and groups of rarer words."""
+    """What is clustered first: the end of a text, frequent words, and groups of rarer words."""
 
     words: dict[bytes, int]
 
@@ -161,122 +162,275 @@ def exchange_clustering(
     return class_of, table
 
 
+def best_classes(
+    own: np.ndarray, after: np.ndarray, before: np.ndarray, self_n: np.ndarray, table: np.ndarray
+) -> np.ndarray:
+    """``best_class`` of many units at once, each as if it alone moved.
+
+    ``after`` and ``before`` have a row per unit. Only classes that stand next to a unit are
+    looked at, which are few for a rare word.
+    """
+    units = np.arange(len(own))
+    gain = np.zeros(after.shape)
+    for near, other, counts in ((after, before, table.T), (before, after, table)):
+        unit, c = np.nonzero(near)
+        n = near[unit, c]
+        rest = counts[c].astype(float)
+        rest[np.arange(len(unit)), own[unit]] -= n
+        mine = np.flatnonzero(c == own[unit])
+        rest[mine] -= other[unit[mine]]
+        rest[mine, c[mine]] -= self_n[unit[mine]]
+        if len(unit):
+            starts = np.flatnonzero(np.diff(unit, prepend=-1))
+            gain[unit[starts]] += np.add.reduceat(_plogp(rest + n[:, None]) - _plogp(rest), starts)
+        totals = np.repeat(counts.sum(axis=0)[None].astype(float), len(own), axis=0)
+        moved = near.sum(axis=1) + self_n
+        totals[units, own] -= moved
+        gain -= _plogp(totals + moved[:, None]) - _plogp(totals)
+    diagonal = np.repeat(np.diagonal(table)[None].astype(float), len(own), axis=0)
+    diagonal[units, own] -= after[units, own] + before[units, own] + self_n
+    gain += _plogp(diagonal + after + before + self_n[:, None]) + _plogp(diagonal)
+    gain -= _plogp(diagonal + after) + _plogp(diagonal + before)
+    best = gain.argmax(axis=1)
+    return np.where(gain[units, best] > gain[units, own] + 1e-6, best, own)
+
+
+def word_neighbours(docs: DataFrame, units: Units, class_of: np.ndarray, classes: int) -> DataFrame:
+    """``word, near``: for each word, arrays of ``slot, n``.
+
+    Slot ``c`` counts class ``c`` right before the word, slot ``classes + c`` right after it, and
+    the last slot the word after itself.
+    """
+    slots = 2 * classes + 1
+
+    def near_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Fewer texts at a time bound the memory of a task.
+        for texts in (b.column(0).slice(at, 2000) for b in batches for at in range(0, len(b), 2000)):
+            index: dict[bytes, int] = {END: 0}
+            parts = [np.zeros(1, np.int64)]
+            for text in texts:
+                tokens = tokens_of(text.as_py())
+                parts.append(np.array([index.setdefault(w, len(index)) for w in tokens], np.int64))
+            ids = np.concatenate(parts)
+            kind = class_of[np.array([units.of(w) for w in index], np.int64)]
+            first, second = ids[:-1], ids[1:]
+            same = first == second
+            into = second * slots + np.where(same, slots - 1, kind[first])
+            out = (first * slots + classes + kind[second])[~same]
+            keys, n = np.unique(np.concatenate([into, out]), return_counts=True)
+            word, starts = np.unique(keys // slots, return_index=True)
+            near = pa.StructArray.from_arrays([pa.array(keys % slots, pa.int32()), pa.array(n, pa.int64())], ["slot", "n"])
+            offsets = pa.array(np.append(starts, len(keys)), pa.int32())
+            words = pa.array(list(index), pa.binary()).take(pa.array(word))
+            yield pa.record_batch([words, pa.ListArray.from_arrays(offsets, near)], ["word", "near"])
+
+    partial = docs.select(text_bytes()).mapInArrow(near_batches, "word binary, near array<struct<slot int, n long>>")
+    return partial.groupBy("word").agg(F.flatten(F.collect_list("near")).alias("near"))
+
+
+def exchanged_words(neighbours: DataFrame, units: Units, class_of: np.ndarray, table: np.ndarray) -> DataFrame:
+    """``word, n, class``: each word's count and best class; the first words keep theirs."""
+    classes = len(table)
+    slots = 2 * classes + 1
+
+    def exchange_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 500):
+                batch = whole.slice(at, 500)
+                words, near = batch.column(0).to_pylist(), batch.column(1)
+                row = np.repeat(np.arange(len(words)), near.value_lengths().to_numpy())
+                slot, n = (x.to_numpy(zero_copy_only=False) for x in near.flatten().flatten())
+                counts = np.bincount(row * slots + slot, n, len(words) * slots).reshape(-1, slots)
+                # Every token has one before it, so these add up to the word's count.
+                before, after, self_n = counts[:, :classes], counts[:, classes:-1], counts[:, -1]
+                own = class_of[np.array([units.of(w) for w in words], np.int64)]
+                first = np.array([w in units.words for w in words])
+                best = own.copy()
+                best[~first] = best_classes(*(x[~first] for x in (own, after, before, self_n)), table)
+                total = (before.sum(axis=1) + self_n).astype(np.int64)
+                yield pa.record_batch(
+                    [batch.column(0), pa.array(total), pa.array(best, pa.int32())], ["word", "n", "class"]
+                )
+
+    return neighbours.mapInArrow(exchange_batches, "word binary, n long, class int")
+
+
 @dataclass
 class ClassModel:
     """The part of the model that every task gets; all of it is of bounded size."""
 
     units: Units
-    counts: dict[bytes, int]
+    #: Count and class of each frequent word.
+    sent: dict[bytes, tuple[int, int]]
     n_tokens: int
     n_words: int
+    #: The classes of units, for words never seen.
     class_of: np.ndarray
+    #: log10 of the chance of each class after each class, and of the tokens in each class.
     step: np.ndarray
-    emit: np.ndarray
-    ending: np.ndarray
+    mass: np.ndarray
+
+    def find(self, word: bytes) -> tuple[int, int]:
+        return self.sent.get(word) or (0, int(self.class_of[self.units.of(word)]))
 
 
 def fit(
     spark: SparkSession, training: DataFrame, classes: int = CLASSES
 ) -> tuple[ClassModel, DataFrame]:
-    """The model of the ``training`` texts, and the table of all word counts."""
+    """The model of the ``training`` texts, and the table of all words with count and class."""
     counts = materialize(spark, word_counts(training), "word-counts")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    sent = {
-        bytes(r.word): r.n
-        for r in counts.where((F.col("n") >= SENT_SHARE * n_tokens) | (F.length("word") == 0)).collect()
-    }
-    frequent = sorted(w for w, n in sent.items() if n >= UNIT_SHARE * n_tokens and w != END)
-    units = Units({w: i for i, w in enumerate([END, *frequent])})
+    most = counts.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(FIRST_WORDS).collect()
+    units = Units({w: i for i, w in enumerate([END, *[bytes(r.word) for r in most]])})
     size = len(units)
 
-    is_unit = F.col("n") >= UNIT_SHARE * n_tokens
-    ending = np.ones(ENDINGS)
-    group = (F.crc32(F.substring("word", -2, 2)) % ENDINGS).alias("ending")
-    rare = counts.where(~is_unit & (F.length("word") > 0))
-    for row in rare.groupBy(group).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        ending[row.ending] += row.n + row.words
-
     pairs = unit_bigrams(training, units).toArrow()
     follows = np.zeros((size, size))
     follows[pairs["u"].to_numpy(), pairs["v"].to_numpy()] = pairs["n"].to_numpy()
     class_of, table = exchange_clustering(follows, classes)
-    unit_n = follows.sum(axis=0) + 1
-    emit = unit_n / np.bincount(class_of, unit_n, len(table))[class_of]
-    overall = (table.sum(axis=0) + 1) / (table.sum() + len(table))
-    step = (table + SMOOTHING * overall) / (table.sum(axis=1, keepdims=True) + SMOOTHING)
-    model = ClassModel(
-        units, sent, int(n_tokens), int(n_words), class_of, np.log10(step), np.log10(emit), np.log10(ending)
-    )
-    return model, counts
-
-
-def score_documents(spark: SparkSession, docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
-    """The log10 probability of every row's text, by the model and by word counts alone.
-
-    Returns ``doc_id, n_tokens, n_known, base_score, score``. The base gives each token
-    ``(c + 1) / (N + V + 1)``, with ``c`` its count, ``N`` all tokens and ``V`` all words in training.
-
-    - A NULL or empty text is the end token alone.
-    - A word never seen has count 0 and the class of its last two bytes.
-    - Rows that repeat a ``doc_id`` are scored one by one.
+    neighbours = word_neighbours(training, units, class_of, classes)
+    words = materialize(spark, exchanged_words(neighbours, units, class_of, table), "word-classes")
+
+    is_sent = (F.col("n") >= SENT_SHARE * n_tokens) | (F.length("word") == 0)
+    sent = {bytes(w): (n, c) for w, n, c in words.where(is_sent).select("word", "n", "class").collect()}
+    # One word never seen per group counts as a token.
+    mass = np.bincount(class_of[len(units.words) :], minlength=classes).astype(float)
+    for c, n in words.groupBy("class").agg(F.sum("n")).collect():
+        mass[c] += n
+    if not n_tokens:
+        mass[class_of[units.of(END)]] += 1
+    logs = lambda x: np.log10(np.maximum(x, 1e-300))
+    model = ClassModel(units, sent, int(n_tokens), int(n_words), class_of, np.zeros((classes, classes)), logs(mass))
+
+    table = np.zeros((classes, classes))
+    for pair, n in class_bigrams(class_sequences(spark, training, model, words), model).collect():
+        table[divmod(pair, classes)] = n
+    step = (table + SMOOTHING * mass / mass.sum()) / (table.sum(axis=1, keepdims=True) + SMOOTHING)
+    model.step = logs(step)
+    return model, words
+
+
+def class_sequences(spark: SparkSession, docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
+    """Each row's text as classes, with sums over its words' counts.
+
+    Returns ``doc_id, n_tokens, n_known, base, within, classes, found``. ``classes`` has a byte per
+    token; ``found`` has ``256 * position + class`` of each rare word that the table knows.
     """
 
-    @F.arrow_udf("n_tokens long, n_known long, base double, score double, rare array<binary>")
+    @F.arrow_udf(
+        "n_tokens long, n_known long, base double, within double, classes binary, rare array<struct<at int, word binary>>"
+    )
     def sent_part(texts: pa.Array) -> pa.Array:
         index: dict[bytes, int] = defaultdict(count().__next__)
         documents = [np.array([*map(index.__getitem__, tokens_of(t.as_py()))], np.int64) for t in texts]
-        words = list(index)
-        unit = np.array([model.units.of(w) for w in words], np.int64)
-        n = np.array([model.counts.get(w, -1) for w in words], np.int64)
-        is_rare = n < 0
-        log_n = np.log10(np.where(is_rare, 0, n) + 1.0)
-        kind = model.class_of[unit] if words else unit
-        within = model.emit[unit] if words else log_n
-        grouped = unit >= len(model.units.words)
-        within = within + np.where(grouped, log_n - model.ending[np.where(grouped, unit - len(model.units.words), 0)], 0)
-        start = model.class_of[model.units.of(END)]
-        rows = []
+        n, kind = np.array([model.find(w) for w in index], np.int64).reshape(-1, 2).T
+        kind = kind.astype(np.uint8)
+        base, within = np.log10(n + 1.0), np.log10(np.maximum(n, 1))
+        rows, at = [], [np.zeros(0, np.int64)]
         for ids in documents:
-            classes = kind[ids]
-            steps = model.step[np.concatenate([[start], classes[:-1]]), classes]
-            unseen = is_rare[ids]
+            at.append(np.flatnonzero(n[ids] == 0))
             rows.append(
-                (
-                    len(ids),
-                    int(len(ids) - unseen.sum()),
-                    float(log_n[ids].sum()),
-                    float(steps.sum() + within[ids].sum()),
-                    [words[i] for i in ids[unseen]],
-                )
+                (len(ids), len(ids) - len(at[-1]), float(base[ids].sum()), float(within[ids].sum()), kind[ids].tobytes())
             )
+        rare = [np.zeros(0, np.int64), *[ids[places] for ids, places in zip(documents, at[1:], strict=True)]]
+        places = pa.StructArray.from_arrays(
+            [
+                pa.array(np.concatenate(at), pa.int32()),
+                pa.array(list(index), pa.binary()).take(pa.array(np.concatenate(rare))),
+            ],
+            ["at", "word"],
+        )
         columns = list(zip(*rows, strict=True)) or [()] * 5
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
         return pa.StructArray.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-            ["n_tokens", "n_known", "base", "score", "rare"],
+            [
+                *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                pa.ListArray.from_arrays(pa.array(np.cumsum([len(x) for x in at]), pa.int32()), places),
+            ],
+            ["n_tokens", "n_known", "base", "within", "classes", "rare"],
         )
 
-    scored = materialize(
+    parts = materialize(
         spark,
         docs.select("doc_id", F.monotonically_increasing_id().alias("row"), sent_part(text_bytes()).alias("s")).select(
             "doc_id", "row", "s.*"
         ),
-        "scores",
+        "class-sequences",
     )
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(counts, "word")
+    found = (
+        parts.select("row", F.inline("rare"))
+        .join(words, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + F.lit(1.0))).alias("more"))
+        .agg(
+            F.count("*").alias("more_known"),
+            F.sum(F.log10(F.col("n") + F.lit(1.0))).alias("more_base"),
+            F.sum(F.log10("n")).alias("more_within"),
+            F.collect_list(F.col("at").cast("long") * 256 + F.col("class")).alias("found"),
+        )
     )
-    more = F.coalesce("more", F.lit(0.0))
+    total = lambda name: (F.col(name) + F.coalesce(f"more_{name.removeprefix('n_')}", F.lit(0))).alias(name)
+    return parts.join(found, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        total("n_known"),
+        total("base"),
+        total("within"),
+        "classes",
+        F.coalesce("found", F.array().cast("array<bigint>")).alias("found"),
+    )
+
+
+def _sequences(classes: pa.Array, found: pa.Array, start: int) -> Iterator[np.ndarray]:
+    """The classes of each text, after that of a text's end."""
+    offsets = np.append(0, np.cumsum(found.value_lengths().to_numpy()))
+    places = found.flatten().to_numpy()
+    for i, known in enumerate(classes):
+        sequence = np.frombuffer(bytes([start]) + known.as_py(), np.uint8).astype(np.int64)
+        own = places[offsets[i] : offsets[i + 1]]
+        sequence[own // 256 + 1] = own % 256
+        yield sequence
+
+
+def class_bigrams(sequences: DataFrame, model: ClassModel) -> DataFrame:
+    """``pair, n``: how often class ``pair % classes`` follows class ``pair // classes``."""
+    size, start = len(model.mass), int(model.class_of[model.units.of(END)])
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for s in _sequences(batch.column(0), batch.column(1), start):
+                total += np.bincount(s[:-1] * size + s[1:], minlength=size * size)
+        pairs = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(pairs, pa.int32()), pa.array(total[pairs])], ["pair", "n"])
+
+    partial = sequences.select("classes", "found").mapInArrow(count_batches, "pair int, n long")
+    return partial.groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def score_documents(spark: SparkSession, docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
+    """The log10 probability of every row's text, by the model and by word counts alone.
+
+    Returns ``doc_id, n_tokens, n_known, base_score, score``. The base gives each token
+    ``(c + 1) / (N + V + 1)``, with ``c`` its count, ``N`` all tokens and ``V`` all words in training.
+
+    - A NULL or empty text is the end token alone.
+    - A word never seen has count 0 and the class of its last two bytes.
+    - Rows that repeat a ``doc_id`` are scored one by one.
+    """
+    start = int(model.class_of[model.units.of(END)])
+    chance = model.step - model.mass
+
+    @F.arrow_udf("double")
+    def steps(classes: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([float(chance[s[:-1], s[1:]].sum()) for s in _sequences(classes, found, start)], pa.float64())
+
     norm = F.log10(F.lit(float(model.n_tokens + model.n_words + 1)))
-    return scored.join(rare, "row", "left").select(
+    return class_sequences(spark, docs, model, words).select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        (F.col("base") + more - F.col("n_tokens") * norm).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        "n_known",
+        (F.col("base") - F.col("n_tokens") * norm).alias("base_score"),
+        (F.col("within") + steps("classes", "found")).alias("score"),
     )
 
 
@@ -284,8 +438,8 @@ def fluency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its log10 probability; a seventh of the documents is held out from training."""
     docs = read_documents(spark, tables_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    model, counts = fit(spark, docs.where(~held_out))
-    return score_documents(spark, docs, model, counts).select(
+    model, words = fit(spark, docs.where(~held_out))
+    return score_documents(spark, docs, model, words).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
