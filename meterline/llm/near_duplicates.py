@@ -9,61 +9,30 @@ of an ordinary text, and the later rounds visit each coordinate in turn, so that
 set of one shingle fills them. Bands of six equal coordinates make two sets candidates; with
 45 bands, a pair at likeness 0.8 is missed about once in a million.
 
-Documents with equal sets collapse into one node first. A band bucket of n nodes is not
-expanded into n * n pairs. Its nodes are compared with the bucket's first node, then those still
-apart with another one; what is still in another group then is compared with every
-node of its buckets whose whole sketch is near enough. So no candidate pair between
-groups stays unchecked, while pairs within a group, which change nothing, are skipped.
+Documents with equal sets collapse into one node first. Nodes that share a band are compared
+on their full sets, family by family (see :mod:`meterline.llm.bucket_links`), so pairs are
+never written out and none between groups stays unchecked.
 """
 
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.llm.components import connected_components
-from meterline.llm.documents import materialize, read_documents, salted_join, text_bytes
+from meterline.llm.bucket_links import grouped_documents
+from meterline.llm.documents import materialize, read_documents, text_bytes
+from meterline.llm.shingles import MIX_A, MIX_B, mixed, shingle_hashes
 
 BANDS, BAND_ROWS = 45, 6
 #: Likeness that links two documents, in percent.
 LIKENESS = 80
-#: Bits kept of each coordinate for a quick look at a pair, and the 64-bit words they fill.
-BITS, BIT_WORDS = 4, 20
-#: Coordinates in which these may differ. At likeness 0.8, 51 of the 270 do, and more than
-#: this many about once in a million pairs.
-MOST_DIFFERENT = 84
-
-#: Odd 64-bit multipliers of the hash functions.
-MIX_A, MIX_B, MIX_C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
-
-
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Well-mixed 64-bit values, one for each input value."""
-    values = (values ^ (values >> np.uint64(30))) * MIX_B
-    values = (values ^ (values >> np.uint64(27))) * MIX_C
-    return values ^ (values >> np.uint64(31))
-
-
-def shingles(text: bytes) -> frozenset:
-    """Distinct pairs of neighbouring words; the one word of a one-word text."""
-    words = text.lower().split()  # both treat ASCII only
-    return frozenset(zip(words, words[1:])) if len(words) > 1 else frozenset(words)
-
-
-def shingle_hashes(text: bytes) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's shingles."""
-    words = text.lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    if len(words) > 1:
-        hashes = mixed(hashes[:-1] * MIX_A + hashes[1:])
-    return np.unique(hashes)
+#: Words in a shingle.
+WIDTH = 2
 
 
 def similarity_sketch(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -90,98 +59,29 @@ def band_keys(sketch: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def low_bits(sketch: np.ndarray) -> np.ndarray:
-    """The lowest ``BITS`` bits of all coordinates, a plane of bits after the other."""
-    planes = np.zeros((BITS, 64 * BIT_WORDS // BITS), np.uint8)
-    for k in range(BITS):
-        planes[k, : len(sketch)] = sketch >> np.uint64(k) & np.uint64(1)
-    return np.packbits(planes).view(np.int64)
-
-
 SKETCH = T.StructType(
     [
         T.StructField("n_shingles", T.LongType()),
         T.StructField("set_key", T.BinaryType()),
-        T.StructField("bands", T.ArrayType(T.LongType())),
-        T.StructField("bits", T.ArrayType(T.LongType())),
+        T.StructField("buckets", T.ArrayType(T.LongType())),
     ]
 )
 
 
 @F.arrow_udf(SKETCH)
 def sketched(texts: pa.Array) -> pa.Array:
-    sizes, keys, bands, bits = [], [], [], []
+    sizes, keys, bands = [], [], []
     for text in texts:
-        hashes = shingle_hashes(text.as_py())
+        hashes = shingle_hashes(text.as_py(), WIDTH)
         sizes.append(len(hashes))
         keys.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
-        sketch = similarity_sketch(hashes, BANDS * BAND_ROWS) if len(hashes) else None
-        bands.append([] if sketch is None else band_keys(sketch, BANDS, BAND_ROWS))
-        bits.append([] if sketch is None else low_bits(sketch))
+        bands.append(band_keys(similarity_sketch(hashes, BANDS * BAND_ROWS), BANDS, BAND_ROWS) if len(hashes) else [])
     return pa.StructArray.from_arrays(
-        [
-            pa.array(sizes, pa.int64()),
-            pa.array(keys, pa.binary()),
-            pa.array(bands, pa.list_(pa.int64())),
-            pa.array(bits, pa.list_(pa.int64())),
-        ],
-        ["n_shingles", "set_key", "bands", "bits"],
+        [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+        ["n_shingles", "set_key", "buckets"],
     )
 
 
-@F.arrow_udf(T.BooleanType())
-def alike(texts: pa.Array, others: pa.Array) -> pa.Array:
-    """Whether two texts' full shingle sets reach the likeness that links them."""
-    known = lru_cache(64)(shingles)
-    result = []
-    for text, other in zip(texts, others, strict=True):
-        a, b = known(text.as_py()), known(other.as_py())
-        common = len(a & b)
-        result.append(100 * common >= LIKENESS * (len(a) + len(b) - common))
-    return pa.array(result, pa.bool_())
-
-
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``u, v`` pairs whose texts are alike. Each pair is compared once."""
-    pairs = pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    return (
-        pairs.join(texts.select(F.col("node").alias("v"), F.col("body").alias("second")), "v")
-        .join(texts.select(F.col("node").alias("u"), F.col("body").alias("first")), "u")
-        .where(alike("first", "second"))
-        .select("u", "v")
-    )
-
-
-def _may_be_alike(first: str, second: str) -> Column:
-    """Whether two ``bits`` columns differ in few enough coordinates."""
-    words = BIT_WORDS // BITS
-    differ = [
-        reduce(
-            Column.bitwiseOR,
-            [F.col(first)[w + k * words].bitwiseXOR(F.col(second)[w + k * words]) for k in range(BITS)],
-        )
-        for w in range(words)
-    ]
-    return reduce(Column.__add__, [F.bit_count(d) for d in differ]) <= MOST_DIFFERENT
-
-
-def _apart(members: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members with their group, and those outside the largest group of their bucket."""
-    grouped = members.join(groups.withColumnRenamed("component", "grp"), "node", "left").withColumn(
-        "grp", F.coalesce("grp", "node")
-    )
-    main = (
-        grouped.groupBy("bucket", "grp")
-        .agg(F.count("*").alias("n"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("n", "grp"))["grp"].alias("main"), F.count("*").alias("groups"))
-        .where("groups > 1")
-        .select("bucket", "main")
-    )
-    open_members = grouped.join(main, "bucket")
-    return open_members, open_members.where("grp <> main")
-
-
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The group of near duplicates each row of ``docs`` belongs to.
 
@@ -197,70 +97,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sketches = materialize(
         spark, docs.select("doc_id", sketched(text_bytes()).alias("s")).select("doc_id", "s.*"), "sketches"
     )
-    usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    sets = usable.groupBy("set_key").agg(
-        F.min("doc_id").alias("node"),
-        F.count("*").alias("copies"),
-        F.first("bands").alias("bands"),
-        F.first("bits").alias("bits"),
-    )
-    rows = sets.select("node", F.explode("bands").alias("bucket"))
-    buckets = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("head"))
-    members = materialize(
-        spark, rows.join(buckets.where("size > 1").drop("size"), "bucket"), "members"
-    )
-    texts = docs.select(F.col("doc_id").alias("node"), text_bytes().alias("body"))
-
-    # Every node against the first node of its buckets.
-    pairs = members.where("node <> head").select(F.col("head").alias("u"), F.col("node").alias("v"))
-    groups = connected_components(spark, _verified(pairs, texts))
-
-    # Those apart from their bucket's largest group, against a random node of it.
-    grouped, apart = _apart(members, groups)
-    chosen = (
-        grouped.where("grp = main")
-        .groupBy("bucket")
-        .agg(F.min(F.struct(F.xxhash64("bucket", "node"), "node"))["node"].alias("v"))
-    )
-    pairs = apart.join(chosen, "bucket").select(F.col("node").alias("u"), "v")
-    groups = connected_components(spark, _verified(pairs, texts).union(_as_links(groups)))
-
-    # What is still apart, against every node of another group in its buckets.
-    grouped, apart = _apart(members, groups)
-    bits = sets.select("node", "bits")
-    others = grouped.join(bits, "node").select(
-        "bucket", F.col("node").alias("v"), F.col("grp").alias("other"), F.col("bits").alias("other_bits")
-    )
-    pairs = (
-        apart.join(bits, "node")
-        .join(others, "bucket")
-        .where((F.col("grp") != F.col("other")) & _may_be_alike("bits", "other_bits"))
-        .select(F.col("node").alias("u"), "v")
-    )
-    groups = connected_components(spark, _verified(pairs, texts).union(_as_links(groups)))
-
-    shared = (
-        sets.select("set_key", "node", "copies")
-        .join(groups, "node", "left")
-        .where("copies > 1 OR component IS NOT NULL")
-        .select("set_key", F.coalesce("component", "node").alias("component"))
-    )
-    known = salted_join(usable.select("doc_id", "n_shingles", "set_key"), shared, "set_key", "left")
-    alone = sketches.where("doc_id IS NULL OR n_shingles = 0").withColumn("component", F.col("doc_id"))
-    found = known.select("doc_id", "n_shingles", "component").union(
-        alone.select("doc_id", "n_shingles", "component")
-    )
-    component = F.coalesce("component", "doc_id")
-    return found.select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
-    )
-
-
-def _as_links(groups: DataFrame) -> DataFrame:
-    return groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
+    found = grouped_documents(spark, docs, sketches, WIDTH, LIKENESS)
+    return found.withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ from meterline.llm.components import connected_components
 from meterline.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_groups,
-    shingle_hashes,
-    shingles,
     similarity_sketch,
 )
+from meterline.llm.shingles import shingle_hashes, shingles
 
 SCHEMA = "doc_id long, text string, component_id string"
 
