@@ -39,10 +39,14 @@ WIDTH, LIKENESS = 4, 85
 
 
 def size_bands(likeness: int, largest: int = 1 << 40) -> np.ndarray:
-    """The smallest size in each band. A set linked to one in a band is in it or the next."""
+    """The smallest size in each band. A set linked to one in a band is in it or the next.
+
+    A band's largest size is about half as much again as its smallest. Narrower bands would put
+    more sets into two of them, and wider ones would need more ranges for the smaller sets.
+    """
     lows = [1]
     while lows[-1] <= largest:
-        lows.append(max(lows[-1], lows[-1] * 100 // likeness) + 1)
+        lows.append(max(lows[-1] * 3 // 2, lows[-1] * 100 // likeness) + 1)
     return np.array(lows)
 
 
@@ -73,12 +77,11 @@ def _band_buckets(hashes: np.ndarray, band: int, ranges: int) -> np.ndarray:
 
 
 def set_buckets(hashes: np.ndarray, likeness: int, lows: np.ndarray) -> np.ndarray:
-    """All buckets of a set: those of its own size band and of the one below."""
+    """All buckets of a set: those of its size band, and of the one below if links reach there."""
     own = int(np.searchsorted(lows, len(hashes), "right")) - 1
     found = [np.zeros(0, np.uint64)]
-    for band in (own - 1, own):
-        if band < 0:
-            continue
+    reaches = own > 0 and 100 * (int(lows[own]) - 1) >= likeness * len(hashes)
+    for band in (own - 1, own) if reaches else (own,):
         differing = (int(lows[band + 1]) - 1) * (100 - likeness) // likeness
         if differing:  # else only equal sets are linked
             found.append(_band_buckets(hashes, band, differing + 1))
