@@ -12,13 +12,15 @@ from meterline.operators.antenna import error_antennas_by_model, status_shares,
 from meterline.schemas import PARTITION_COLUMNS
 from meterline.session import run_folder
 from meterline.functions.time import hour_fields
-from meterline.plans.hourly_job import BATCH_HOUR, hour_clustered, hours_run
-from meterline.sinks.tables import replace_hours
+from meterline.plans.hourly_job import hour_clustered, hours_run
+from meterline.sinks.tables import BATCH_HOUR, current_rows, replace_hours
 from meterline.sources.archive import Hour, batch_hour, filed, hours_predicate
 from meterline.sources.tables import read_antenna_status, read_antennas, read_usage_archive, read_users
 
 ERRORS_TABLE = "antenna_errors_agg"
 PERCENT_TABLE = "antenna_percent_agg"
+ERRORS_SCHEMA = "model string, version string, antennas_num bigint, date timestamp, batch_hour string"
+PERCENT_SCHEMA = "date timestamp, id string, enable double, disable double, error double, batch_hour string"
 
 _STATUS_HOUR = (
     "make_timestamp(epoch_us(s.timestamp) - "
@@ -125,9 +127,7 @@ def antenna_status_hourly_job(
     paths = run_antenna_status_hour(
         read_antenna_status(spark, tables_dir), read_antennas(spark, tables_dir), root, hour
     )
-    errors = spark.read.schema(
-        "model string, version string, antennas_num bigint, date timestamp, batch_hour string"
-    ).parquet(paths[ERRORS_TABLE]).select(
+    errors = current_rows(spark, paths[ERRORS_TABLE], ERRORS_SCHEMA).select(
         F.lit(ERRORS_TABLE).alias("table"),
         "date",
         "model",
@@ -138,9 +138,7 @@ def antenna_status_hourly_job(
         F.lit(None).cast("double").alias("disable"),
         F.lit(None).cast("double").alias("error"),
     )
-    shares = spark.read.schema(
-        "date timestamp, id string, enable double, disable double, error double, batch_hour string"
-    ).parquet(paths[PERCENT_TABLE]).select(
+    shares = current_rows(spark, paths[PERCENT_TABLE], PERCENT_SCHEMA).select(
         F.lit(PERCENT_TABLE).alias("table"),
         "date",
         F.lit(None).cast("string").alias("model"),

@@ -49,10 +49,18 @@ def hour_predicate(hour: Hour) -> Column:
 
 
 def hours_predicate(hours: list[Hour]) -> Column:
-    """Rows filed under any of ``hours``."""
-    cond = F.lit(False)
+    """Rows filed under any of ``hours``. NULL in a tuple means a NULL partition value."""
+    days: dict[tuple, set] = {}
     for h in hours:
-        cond = cond | hour_predicate(h)
+        *day, hour = _fields(h).values()
+        days.setdefault(tuple(day), set()).add(hour)
+    cond = F.lit(False)
+    for day, found in days.items():
+        of_day = F.lit(True)
+        for name, value in zip(PARTITION_COLUMNS, day):
+            of_day = of_day & (F.col(name).isNull() if value is None else F.col(name) == F.lit(value))
+        hour = F.col("hour").isin(sorted(found - {None}))
+        cond = cond | (of_day & (hour | F.col("hour").isNull() if None in found else hour))
     return cond
 
 

@@ -160,8 +160,8 @@ def test_each_hour_of_each_table_is_one_file(spark, scratch):
     tables = data_dir("sf0.001")
     root = os.path.join(scratch, "t")
     run_hourly_batch(read_usage_archive(spark, tables), read_users(spark, tables), root, root + "_h")
-    hour_dirs = glob.glob(os.path.join(root, "rollup=*", "batch_hour=*"))
-    assert hour_dirs
+    hour_dirs = glob.glob(os.path.join(root, "rollup=*", "batch_hour=*", "run_id=*"))
+    assert hour_dirs and len({os.path.dirname(d) for d in hour_dirs}) == len(hour_dirs)
     assert all(len(glob.glob(os.path.join(d, "*.parquet"))) == 1 for d in hour_dirs)
 
 
@@ -182,7 +182,14 @@ def test_results_are_the_same_instants_in_any_session_time_zone(spark):
 
 
 def test_antenna_backfill_equals_hour_by_hour_runs(spark, scratch):
-    from meterline.plans.antenna_reports import ERRORS_TABLE, PERCENT_TABLE, run_antenna_status_hours
+    from meterline.plans.antenna_reports import (
+        ERRORS_SCHEMA,
+        ERRORS_TABLE,
+        PERCENT_SCHEMA,
+        PERCENT_TABLE,
+        run_antenna_status_hours,
+    )
+    from meterline.sinks.tables import current_rows
     from meterline.sources.tables import read_antenna_status, read_antennas
 
     tables = data_dir("odd")
@@ -193,11 +200,10 @@ def test_antenna_backfill_equals_hour_by_hour_runs(spark, scratch):
     apart = os.path.join(scratch, "apart")
     for h in reversed(hours + hours[:3]):
         run_antenna_status_hours(status, antennas, apart, [h])
-    for table in (ERRORS_TABLE, PERCENT_TABLE):
-        a = _multiset(spark.read.parquet(os.path.join(together, table)))
-        b = _multiset(spark.read.parquet(os.path.join(apart, table)))
-        assert a == b
-    assert _multiset(spark.read.parquet(os.path.join(together, PERCENT_TABLE)))
+    for table, schema in ((ERRORS_TABLE, ERRORS_SCHEMA), (PERCENT_TABLE, PERCENT_SCHEMA)):
+        a = _multiset(current_rows(spark, os.path.join(together, table), schema))
+        b = _multiset(current_rows(spark, os.path.join(apart, table), schema))
+        assert a and a == b
 
 
 def test_command_line_live_once_over_record_files(spark, scratch):
@@ -232,3 +238,28 @@ def test_files_per_hour_match_the_files_on_disk(spark, scratch):
     report = hour_file_counts(read_history(spark, history)).collect()
     assert {tuple(r[:4]): r["files"] for r in report} == dict(on_disk)
     assert sum(r["rows"] for r in report) == read_history(spark, history).count()
+
+
+def test_interleaved_runs_of_an_hour_leave_one_runs_rows(spark, scratch):
+    from itertools import permutations
+
+    from meterline.sinks.tables import current_rows, new_run, publish_run, write_run
+
+    schema = "key string, batch_hour string"
+    hour, gone = "2026-02-25T14", "2026-02-25T15"
+    orders = {tuple(p) for p in permutations([("first", "write"), ("first", "publish"), ("last", "write"), ("last", "publish")])}
+    for n, order in enumerate(sorted(o for o in orders if all(o.index((r, "write")) < o.index((r, "publish")) for r in ("first", "last")))):
+        root = os.path.join(scratch, str(n))
+        before = new_run()
+        write_run(spark.createDataFrame([("old", hour), ("old", gone)], schema), root, ["batch_hour"], before)
+        publish_run(spark, root, before, None)
+        runs = {"first": new_run(), "last": new_run()}
+        for name, step in order:
+            if step == "write":
+                rows = spark.createDataFrame([(name, hour), (name, hour)], schema)
+                write_run(rows, root, ["batch_hour"], runs[name])
+            else:
+                publish_run(spark, root, runs[name], [hour, gone])
+            seen = {(r.key, r.batch_hour) for r in current_rows(spark, root, schema).collect()}
+            assert len({key for key, _ in seen}) == 1  # whatever the step, one run's rows
+        assert [tuple(r) for r in current_rows(spark, root, schema).collect()] == [("last", hour)] * 2
