@@ -15,16 +15,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.time import hour_fields
+from meterline.session import is_directory
 from meterline.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, EVENT_COLUMNS, PARTITION_COLUMNS
 
 
+# Folder of an archive that lists the rewrites of its hours; Spark ignores it as data.
+REWRITES = "_rewrites"
+# How archive files are written: with a filter that lets a search for a user's rows skip
+# row groups without them.
+FIND_USERS = {"parquet.bloom.filter.enabled#id": "true"}
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive root written by the live job (or any table of its shape).
 
     The schema is given, so partition values are read as INT and an empty
-    archive still has its columns.
+    archive still has its columns. A stream's archive is read by the stream's log of finished
+    files. That log does not know rewritten hours, so an archive that has some is
+    read by its folders instead.
     """
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_COLUMNS)
+    reader = spark.read.schema(ARCHIVE_SCHEMA)
+    if is_directory(spark, f"{path}/{REWRITES}"):
+        reader, path = reader.option("basePath", path), f"{path}/{PARTITION_COLUMNS[0]}=*"
+    return reader.parquet(path).select(*ARCHIVE_COLUMNS)
 
 
 Hour = datetime | str | tuple[int, int, int, int]

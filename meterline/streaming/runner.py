@@ -40,6 +40,7 @@ def start_parquet(
     available_now: bool = False,
     processing_time: str | None = None,
     name: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Append the stream's rows to Parquet at ``path``; exactly once via the checkpoint.
 
@@ -49,6 +50,7 @@ def start_parquet(
     writer = (
         df.writeStream.outputMode("append")
         .format("parquet")
+        .options(**(options or {}))
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
