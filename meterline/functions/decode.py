@@ -30,6 +30,9 @@ _NUMBER_AS_TEXT = (
 )
 # One object without others inside it.
 _FLAT_OBJECT = r"^[^{]*\{[^{]*$"
+# The parts of any JSON text: strings, marks, and what stands between them.
+_JSON_PARTS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\]:,"]|[^{}\[\]:,"]+'
+_NUMBER = r"^\s*-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\s*$"
 _END = "_end"
 _CLOSED_EVENT = T.ArrayType(T.StructType([*EVENT_SCHEMA.fields, T.StructField(_END, T.StringType())]))
 
@@ -40,6 +43,32 @@ def value_text(value: str | Column = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
+def _numbers_quoted(text: Column) -> Column:
+    """``text`` with the bare numbers of the wanted members quoted, nested values left alone.
+
+    Goes through the text part by part and keeps count of the depth.
+    """
+
+    def step(state: Column, part: Column) -> Column:
+        top, after_colon = state["depth"] == 1, state["value"]
+        names = [f'"{c}"' for c in ("id", "antenna_id", "app")]
+        wanted = top & after_colon & state["named"] & part.rlike(_NUMBER)
+        return F.struct(
+            (
+                state["depth"]
+                + F.when(part.isin("{", "["), 1).when(part.isin("}", "]"), -1).otherwise(0)
+            ).alias("depth"),
+            F.when(top & ~after_colon & part.startswith('"'), part.isin(names)).otherwise(state["named"]).alias("named"),
+            F.when(top & part.isin(":", ","), part == ":").otherwise(after_colon).alias("value"),
+            F.concat(state["text"], F.when(wanted, F.concat(F.lit('"'), F.btrim(part, F.lit(" \t\r\n")), F.lit('"'))).otherwise(part)).alias("text"),
+        )
+
+    start = F.struct(
+        F.lit(0).alias("depth"), F.lit(False).alias("named"), F.lit(False).alias("value"), F.lit("").alias("text")
+    )
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_PARTS), F.lit(0)), start, step)["text"]
+
+
 def decode_event(value: str | Column = "value") -> Column:
     """Struct of the five event fields decoded from a record's JSON ``value``.
 
@@ -51,7 +80,7 @@ def decode_event(value: str | Column = "value") -> Column:
     # The parser would render numbers anew; quoted, they keep their text.
     quoted = F.when(
         text.rlike(_FLAT_OBJECT), F.regexp_replace(text, _NUMBER_AS_TEXT, r'"$1"$2"$3"')
-    ).otherwise(text)
+    ).otherwise(_numbers_quoted(text))
     # The parser stops after the first complete value and ignores what follows. As the first
     # of two array elements, the text must be one value for the second to be found: a mark
     # that no record can hold, since it is the text's own hash.

@@ -31,7 +31,7 @@ def error_antennas_by_model(
     status: DataFrame,
     antennas: DataFrame,
     exact: bool = True,
-    relative_sd: float = 0.05,
+    relative_sd: float = 0.02,
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """Distinct antennas in error per (model, version, hour).
@@ -39,7 +39,7 @@ def error_antennas_by_model(
     Every metadata row of an antenna counts it, so an antenna listed with two
     versions counts under both; antennas without metadata drop out. With
     ``exact=False`` the count is a HyperLogLog++ estimate with relative
-    standard deviation ``relative_sd``. ``keys`` are further status columns
+    standard deviation ``relative_sd``; by default, five of these are 10%. ``keys`` are further status columns
     to group by (such as the hour a run covers), returned after ``date``.
     """
     errors = (

@@ -27,6 +27,10 @@ DECODE_CASES = [
     ('{"timestamp":1772411322000}', (1772411322000, None, None, None, None)),
     (' { "app" : " caf\\u00e9 " , "id" : null } ', (None, None, None, None, " café ")),
     ('{"bytes":NaN}', (None,) * 5),
+    ('{"id":1.50,"x":{}}', (None, "1.50", None, None, None)),
+    ('{"x":{"id":2.50,"y":[3]}, "app" : 1e3 ,"bytes":4}', (None, None, None, 4, "1e3")),
+    ('{"id":7.0,"app":"{\\"id\\":8.0"}', (None, "7.0", None, None, '{"id":8.0')),
+    ('{"id":7.0,"app":"{', (None,) * 5),
     ('"text"', (None,) * 5),
 ]
 
