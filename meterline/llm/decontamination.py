@@ -38,13 +38,22 @@ def exact_terms(words: Column) -> Column:
     return F.transform(words, lambda w: F.translate(w, UPPER, LOWER))
 
 
+def folded(text: Column) -> Column:
+    """Text lower-cased in full, each character alike wherever it stands.
+
+    A capital sigma becomes one of two small ones by its neighbours, which differ between
+    a word and the text around it, so it is replaced first.
+    """
+    return F.lower(F.replace(text, F.lit("Σ"), F.lit("σ")))
+
+
 def term_positions(texts: DataFrame, key: str) -> DataFrame:
     """``key, position, term`` for every word.
 
-    Terms are lower-cased in full, which is faster than lower-casing A-Z alone and can
-    only add candidates: equal words stay equal.
+    Terms are folded in full, which is faster than lower-casing A-Z alone and can only add
+    candidates: equal words stay equal.
     """
-    return texts.select(key, F.posexplode(words_of(F.lower("text"))).alias("position", "term"))
+    return texts.select(key, F.posexplode(words_of(folded(F.col("text")))).alias("position", "term"))
 
 
 def item_phrases(benchmark: DataFrame) -> DataFrame:
@@ -65,7 +74,7 @@ def rare_positions(phrases: DataFrame, frequency: DataFrame, window: int, picks:
     """
     words = phrases.select(
         "phrase", F.size("item_words").alias("n"), F.posexplode("item_words").alias("item_position", "word")
-    ).withColumn("term", F.lower("word"))
+    ).withColumn("term", folded(F.col("word")))
     counted = words.join(frequency, "term", "left")
     first = F.greatest(F.lit(0), F.col("item_position") - window + 1)
     last = F.greatest(F.lit(0), F.least(F.col("item_position"), F.col("n") - window))
@@ -83,7 +92,7 @@ def rare_positions(phrases: DataFrame, frequency: DataFrame, window: int, picks:
 
 def candidate_diagonals(docs: DataFrame, phrases: DataFrame, window: int) -> DataFrame:
     """``doc_id, phrase, diagonal``: where the rare words of a window line up in a document."""
-    item_terms = phrases.select(F.explode("item_words").alias("word")).select(F.lower("word").alias("term"))
+    item_terms = phrases.select(F.explode("item_words").alias("word")).select(folded(F.col("word")).alias("term"))
     postings = term_positions(docs.where("doc_id IS NOT NULL"), "doc_id")
     frequency = (
         postings.select("term")
@@ -183,7 +192,7 @@ def proximity_matches(docs: DataFrame, benchmark: DataFrame, terms: int = 4, slo
     """
     phrases = item_phrases(benchmark)
     item_terms = phrases.select(
-        "phrase", F.explode(F.array_distinct(F.transform("item_words", F.lower))).alias("term")
+        "phrase", F.explode(F.array_distinct(F.transform("item_words", folded))).alias("term")
     )
     postings = term_positions(docs.where("doc_id IS NOT NULL"), "doc_id")
     frequency = (

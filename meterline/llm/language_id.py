@@ -54,7 +54,8 @@ def train_language_model(labelled: DataFrame, **options) -> ByteGru | None:
     # Twice the share needed, by hash, so that only about the sample is sorted.
     order = F.xxhash64("text")
     share = known.groupBy("lang").agg((2.0 * SAMPLE_DOCS / F.count("*")).alias("share"))
-    near = known.join(share, "lang").where(F.pmod(order, F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    # One row a language, so whole texts are filtered where they are.
+    near = known.join(F.broadcast(share), "lang").where(F.pmod(order, F.lit(1 << 20)) < F.col("share") * (1 << 20))
     by_hash = Window.partitionBy("lang").orderBy(order, "text")
     sample = near.withColumn("place", F.row_number().over(by_hash)).where(f"place <= {SAMPLE_DOCS}")
     words = (

@@ -53,6 +53,9 @@ def tables():
         docs.append((i, rng.choice([" ", "  ", ", "]).join(rng.choice([w, w.upper()]) if w.isascii() else w for w in words)))
     docs += [(900, None), (901, ""), (902, "A a " * 20), (903, "unheard"), (904, " very-short.ITEM! " * 2)]
     docs += [(905, "x " * 40_000 + items[5][1])]
+    # A capital sigma lower-cases by what stands around it.
+    items += [("greek", "ΑΣ Β")]
+    docs += [(906, "ΑΣ.Β"), (907, "ΑΣ Β"), (908, "ας β")]
     return docs, items
 
 
