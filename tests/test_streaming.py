@@ -345,3 +345,37 @@ def test_full_flow_runs_both_streams_side_by_side(spark, scratch):
     got = read_hourly_tables(spark, os.path.join(root, "hourly")).where(F.col("rollup") == "app_1h_sum")
     rows = sorted((tuple(r) for r in got.select("key", F.unix_seconds("date") - T0, "total_bytes").collect()), key=repr)
     assert rows == [("chat", 0, None), ("video", 0, 58), ("web", 0, 109), ("web", 3600, 101)]
+
+
+def test_customers_loaded_before_a_micro_batch_count_in_it(spark, scratch):
+    from meterline.sources.messages import file_message_stream
+    from meterline.streaming.enrichment import read_enriched, start_enrichment
+    from pyspark.sql import functions as F
+
+    def send(offset, user):
+        value = F.lit(f'{{"timestamp":1,"id":"{user}","bytes":{offset}}}').cast("binary")
+        record = spark.range(1).select(
+            F.lit(None).cast("binary").alias("key"), value.alias("value"), F.lit("t").alias("topic"),
+            F.lit(0).alias("partition"), F.lit(offset).cast("long").alias("offset"), F.timestamp_seconds(F.lit(1)).alias("timestamp"),
+        )
+        record.coalesce(1).write.mode("append").parquet(f"{scratch}/records")
+
+    def load(*rows):
+        spark.createDataFrame(rows, "id string, name string, email string, quota long").write.mode("overwrite").parquet(f"{scratch}/users")
+
+    load(("u1", "n", "old", 1))
+    send(1, "u1")
+    send(2, "u2")
+    users = lambda: spark.read.parquet(f"{scratch}/users")
+    records = file_message_stream(spark, f"{scratch}/records")
+    query = start_enrichment(records, users, f"{scratch}/enriched", f"{scratch}/checkpoint")
+    try:
+        query.processAllAvailable()
+        load(("u1", "n", "new", 1), ("u2", "n", "b", 1))
+        send(3, "u1")
+        send(4, "u2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    found = read_enriched(spark, f"{scratch}/enriched").select("bytes", "email").collect()
+    assert sorted(map(tuple, found)) == [(1, "old"), (3, "new"), (4, "b")]
