@@ -22,8 +22,13 @@ from meterline.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, EVENT_COLUMNS, PA
 # Folder of an archive that lists the rewrites of its hours; Spark ignores it as data.
 REWRITES = "_rewrites"
 # How archive files are written: with a filter that lets a search for a user's rows skip
-# row groups without them.
-FIND_USERS = {"parquet.bloom.filter.enabled#id": "true"}
+# row groups without them. The filter's size follows the number of users; by default it
+# would take a megabyte even in a file of a few rows.
+FIND_USERS = {
+    "parquet.bloom.filter.enabled#id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#id": "12",
+}
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
