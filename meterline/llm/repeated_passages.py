@@ -124,18 +124,19 @@ BODY = T.ArrayType(
 
 @F.arrow_udf(BODY)
 def cut_out(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """The bytes of those segments of a text that are wanted, each once."""
-    rows = []
-    for text, asked in zip(texts, wanted, strict=True):
+    """The bytes of the segments that are wanted of each text, from their ``start`` and ``windows``."""
+    asked = wanted.flatten()
+    starts, windows = (asked.field(c).to_numpy() for c in ("start", "windows"))
+    bodies, at = [], 0
+    for text, n in zip(texts, wanted.value_lengths().to_pylist(), strict=True):
         body = text.as_py()
-        asked = {(x["name"], x["content"]) for x in asked.as_py()}
-        found = {}
-        for name, content, start, windows, _ in zip(*(x.tolist() for x in segments_of(body)), strict=True):
-            if (name, content) in asked:
-                found[name, content] = body[start : start + windows + LENGTH - 1]
-        rows.append([{"name": n, "content": c, "body": b} for (n, c), b in found.items()])
-    kind = pa.struct([("name", pa.int64()), ("content", pa.int64()), ("body", pa.binary())])
-    return pa.array(rows, pa.list_(kind))
+        spans = zip(starts[at : at + n].tolist(), windows[at : at + n].tolist(), strict=True)
+        bodies += [body[start : start + size + LENGTH - 1] for start, size in spans]
+        at += n
+    rows = pa.StructArray.from_arrays(
+        [asked.field("name"), asked.field("content"), pa.array(bodies, pa.binary())], ["name", "content", "body"]
+    )
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted.value_lengths().to_numpy())), pa.int32()), rows)
 
 
 def runs_of(flags: np.ndarray) -> list[list[int]]:
@@ -198,11 +199,17 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Spans are ``[start, end]`` pairs; they may overlap and have no order. Documents without
     any are left out.
     """
-    segments = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(segmented(text_bytes())).alias("s")).select(
-        "doc_id", "s.*"
+    # Tells texts apart that share a doc_id, so that segments are cut out of the text they are from.
+    text_key = F.xxhash64("text").alias("text_key")
+    segments = (
+        docs.where("doc_id IS NOT NULL")
+        .select("doc_id", text_key, F.explode(segmented(text_bytes())).alias("s"))
+        .select("doc_id", "text_key", "s.*")
     )
     contents = segments.groupBy("name", "content").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("holder"), F.max("windows").alias("windows"),
+        F.count("*").alias("copies"),
+        F.min(F.struct("doc_id", "text_key", "start")).alias("holder"),
+        F.max("windows").alias("windows"),
         F.max("loops").alias("loops"),
     )
     names = (
@@ -216,12 +223,12 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
         "name", "content", F.array(F.array(F.lit(0), F.col("windows"))).alias("runs")
     )
     differing = shared.where("variants > 1 OR looping")
-    wanted = differing.groupBy(F.col("holder").alias("doc_id")).agg(
-        F.collect_list(F.struct("name", "content")).alias("wanted")
+    wanted = differing.groupBy("holder.doc_id", "holder.text_key").agg(
+        F.collect_list(F.struct("name", "content", "holder.start", "windows")).alias("wanted")
     )
     bodies = (
-        docs.select("doc_id", text_bytes().alias("text"))
-        .join(wanted, "doc_id")
+        docs.select("doc_id", text_key, text_bytes().alias("text"))
+        .join(wanted, ["doc_id", "text_key"])
         .select(F.explode(cut_out("text", "wanted")).alias("b"))
         .select("b.*")
         .dropDuplicates(["name", "content"])
