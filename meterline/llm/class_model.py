@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from meterline.llm.documents import materialize, read_documents, text_bytes
 
@@ -35,7 +36,7 @@ END = b""
 #: The most frequent words, whose classes are found first.
 FIRST_WORDS = 1000
 #: Share of all tokens from which a word's count and class are sent along with the model.
-SENT_SHARE = 4e-6
+SENT_SHARE = 5e-7
 #: Groups of rarer words, by the hash of their last two bytes.
 ENDINGS = 512
 CLASSES = 64
@@ -196,10 +197,10 @@ def best_classes(
 
 
 def word_neighbours(docs: DataFrame, units: Units, class_of: np.ndarray, classes: int) -> DataFrame:
-    """``word, near``: for each word, arrays of ``slot, n``.
+    """``word, near``: the neighbours of each word but the first ones, a row per 2,000 texts.
 
-    Slot ``c`` counts class ``c`` right before the word, slot ``classes + c`` right after it, and
-    the last slot the word after itself.
+    ``near`` has ``256 * n + slot`` for each slot that occurs. Slot ``c`` counts class ``c`` right
+    before the word, slot ``classes + c`` right after it, and the last slot the word after itself.
     """
     slots = 2 * classes + 1
 
@@ -212,47 +213,67 @@ def word_neighbours(docs: DataFrame, units: Units, class_of: np.ndarray, classes
                 tokens = tokens_of(text.as_py())
                 parts.append(np.array([index.setdefault(w, len(index)) for w in tokens], np.int64))
             ids = np.concatenate(parts)
-            kind = class_of[np.array([units.of(w) for w in index], np.int64)]
+            unit = np.array([units.of(w) for w in index], np.int64)
+            kind, later = class_of[unit], unit >= len(units.words)
             first, second = ids[:-1], ids[1:]
             same = first == second
-            into = second * slots + np.where(same, slots - 1, kind[first])
-            out = (first * slots + classes + kind[second])[~same]
+            into = (second * slots + np.where(same, slots - 1, kind[first]))[later[second]]
+            out = (first * slots + classes + kind[second])[later[first] & ~same]
             keys, n = np.unique(np.concatenate([into, out]), return_counts=True)
             word, starts = np.unique(keys // slots, return_index=True)
-            near = pa.StructArray.from_arrays([pa.array(keys % slots, pa.int32()), pa.array(n, pa.int64())], ["slot", "n"])
-            offsets = pa.array(np.append(starts, len(keys)), pa.int32())
-            words = pa.array(list(index), pa.binary()).take(pa.array(word))
-            yield pa.record_batch([words, pa.ListArray.from_arrays(offsets, near)], ["word", "near"])
-
-    partial = docs.select(text_bytes()).mapInArrow(near_batches, "word binary, near array<struct<slot int, n long>>")
-    return partial.groupBy("word").agg(F.flatten(F.collect_list("near")).alias("near"))
+            near = pa.ListArray.from_arrays(
+                pa.array(np.append(starts, len(keys)), pa.int32()), pa.array(256 * n + keys % slots, pa.int64())
+            )
+            yield pa.record_batch([pa.array(list(index), pa.binary()).take(pa.array(word)), near], ["word", "near"])
+
+    return docs.select(text_bytes()).mapInArrow(near_batches, "word binary, near array<long>")
+
+
+def summed_neighbours(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Words and their counts by slot, each word once, from rows of ``word, near`` sorted by word."""
+    last, held = [], np.zeros((0, slots))
+    for whole in batches:
+        for at in range(0, len(whole), 1000):
+            batch = whole.slice(at, 1000)
+            found, near = batch.column(0).dictionary_encode(), batch.column(1)
+            words = found.dictionary.to_pylist()
+            row = np.repeat(found.indices.to_numpy(), near.value_lengths().to_numpy())
+            packed = near.flatten().to_numpy()
+            counts = np.bincount(row * np.int64(slots) + packed % 256, packed // 256, len(words) * slots)
+            counts = counts.reshape(-1, slots)
+            # The rows of a word may go on in the next batch.
+            if last == words[:1]:
+                counts[0] += held[0]
+            else:
+                words, counts = last + words, np.concatenate([held, counts])
+            last, held = words[-1:], counts[-1:]
+            if len(words) > 1:
+                yield words[:-1], counts[:-1]
+    if last:
+        yield last, held
 
 
 def exchanged_words(neighbours: DataFrame, units: Units, class_of: np.ndarray, table: np.ndarray) -> DataFrame:
-    """``word, n, class``: each word's count and best class; the first words keep theirs."""
+    """``word, n, class``: the count and best class of each word in ``neighbours``.
+
+    A word has at most one row per 2,000 texts, so no word weighs much among all others. Its rows
+    are added up as they arrive, in memory that does not grow with them.
+    """
     classes = len(table)
-    slots = 2 * classes + 1
 
     def exchange_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
-                words, near = batch.column(0).to_pylist(), batch.column(1)
-                row = np.repeat(np.arange(len(words)), near.value_lengths().to_numpy())
-                slot, n = (x.to_numpy(zero_copy_only=False) for x in near.flatten().flatten())
-                counts = np.bincount(row * slots + slot, n, len(words) * slots).reshape(-1, slots)
-                # Every token has one before it, so these add up to the word's count.
-                before, after, self_n = counts[:, :classes], counts[:, classes:-1], counts[:, -1]
-                own = class_of[np.array([units.of(w) for w in words], np.int64)]
-                first = np.array([w in units.words for w in words])
-                best = own.copy()
-                best[~first] = best_classes(*(x[~first] for x in (own, after, before, self_n)), table)
-                total = (before.sum(axis=1) + self_n).astype(np.int64)
-                yield pa.record_batch(
-                    [batch.column(0), pa.array(total), pa.array(best, pa.int32())], ["word", "n", "class"]
-                )
-
-    return neighbours.mapInArrow(exchange_batches, "word binary, n long, class int")
+        for words, counts in summed_neighbours(batches, 2 * classes + 1):
+            # Every token has one before it, so these add up to the word's count.
+            before, after, self_n = counts[:, :classes], counts[:, classes:-1], counts[:, -1]
+            own = class_of[np.array([units.of(w) for w in words], np.int64)]
+            best = best_classes(own, after, before, self_n, table)
+            total = (before.sum(axis=1) + self_n).astype(np.int64)
+            yield pa.record_batch(
+                [pa.array(words, pa.binary()), pa.array(total), pa.array(best, pa.int32())], ["word", "n", "class"]
+            )
+
+    by_word = neighbours.repartition("word").sortWithinPartitions("word")
+    return by_word.mapInArrow(exchange_batches, "word binary, n long, class int")
 
 
 @dataclass
@@ -274,22 +295,26 @@ class ClassModel:
         return self.sent.get(word) or (0, int(self.class_of[self.units.of(word)]))
 
 
-def fit(
+def learn_words(
     spark: SparkSession, training: DataFrame, classes: int = CLASSES
 ) -> tuple[ClassModel, DataFrame]:
-    """The model of the ``training`` texts, and the table of all words with count and class."""
+    """A model that lacks only its steps, and the table of all words with count and class."""
     counts = materialize(spark, word_counts(training), "word-counts")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    most = counts.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(FIRST_WORDS).collect()
-    units = Units({w: i for i, w in enumerate([END, *[bytes(r.word) for r in most]])})
+    most = counts.orderBy(F.length("word") > 0, F.desc("n"), "word").limit(FIRST_WORDS + 1).collect()
+    first = {bytes(r.word): r.n for r in most}
+    units = Units({w: i for i, w in enumerate(first or [END])})
     size = len(units)
 
     pairs = unit_bigrams(training, units).toArrow()
     follows = np.zeros((size, size))
     follows[pairs["u"].to_numpy(), pairs["v"].to_numpy()] = pairs["n"].to_numpy()
     class_of, table = exchange_clustering(follows, classes)
-    neighbours = word_neighbours(training, units, class_of, classes)
-    words = materialize(spark, exchanged_words(neighbours, units, class_of, table), "word-classes")
+    later_words = exchanged_words(word_neighbours(training, units, class_of, classes), units, class_of, table)
+    first_words = spark.createDataFrame(
+        [(w, n, int(class_of[units.of(w)])) for w, n in first.items()], later_words.schema
+    )
+    words = materialize(spark, later_words.union(first_words), "word-classes")
 
     is_sent = (F.col("n") >= SENT_SHARE * n_tokens) | (F.length("word") == 0)
     sent = {bytes(w): (n, c) for w, n, c in words.where(is_sent).select("word", "n", "class").collect()}
@@ -299,22 +324,35 @@ def fit(
         mass[c] += n
     if not n_tokens:
         mass[class_of[units.of(END)]] += 1
-    logs = lambda x: np.log10(np.maximum(x, 1e-300))
-    model = ClassModel(units, sent, int(n_tokens), int(n_words), class_of, np.zeros((classes, classes)), logs(mass))
+    model = ClassModel(
+        units, sent, int(n_tokens), int(n_words), class_of, np.zeros((classes, classes)), np.log10(np.maximum(mass, 1e-300))
+    )
 
+    return model, words
+
+
+def learn_steps(model: ClassModel, sequences: DataFrame) -> None:
+    """Give the model the chance of each class after each class in the training ``sequences``."""
+    classes, mass = len(model.mass), 10**model.mass
     table = np.zeros((classes, classes))
-    for pair, n in class_bigrams(class_sequences(spark, training, model, words), model).collect():
+    for pair, n in class_bigrams(sequences, model).collect():
         table[divmod(pair, classes)] = n
     step = (table + SMOOTHING * mass / mass.sum()) / (table.sum(axis=1, keepdims=True) + SMOOTHING)
-    model.step = logs(step)
+    model.step = np.log10(np.maximum(step, 1e-300))
+
+
+def fit(spark: SparkSession, training: DataFrame, classes: int = CLASSES) -> tuple[ClassModel, DataFrame]:
+    """The model of the ``training`` texts, and the table of all words with count and class."""
+    model, words = learn_words(spark, training, classes)
+    learn_steps(model, class_sequences(spark, training, model, words))
     return model, words
 
 
 def class_sequences(spark: SparkSession, docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
     """Each row's text as classes, with sums over its words' counts.
 
-    Returns ``doc_id, n_tokens, n_known, base, within, classes, found``. ``classes`` has a byte per
-    token; ``found`` has ``256 * position + class`` of each rare word that the table knows.
+    Returns ``doc_id, n_tokens, n_known, base, within, classes``, written out as a table.
+    ``classes`` has a byte per token.
     """
 
     @F.arrow_udf(
@@ -369,26 +407,30 @@ def class_sequences(spark: SparkSession, docs: DataFrame, model: ClassModel, wor
         )
     )
     total = lambda name: (F.col(name) + F.coalesce(f"more_{name.removeprefix('n_')}", F.lit(0))).alias(name)
-    return parts.join(found, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        total("n_known"),
-        total("base"),
-        total("within"),
-        "classes",
-        F.coalesce("found", F.array().cast("array<bigint>")).alias("found"),
+    whole = parts.join(found, "row", "left").select(
+        "doc_id", "n_tokens", total("n_known"), total("base"), total("within"), with_found("classes", "found").alias("classes")
     )
+    return materialize(spark, whole, "whole-sequences")
+
 
+@F.arrow_udf(BinaryType())
+def with_found(classes: pa.Array, found: pa.Array) -> pa.Array:
+    """The classes of each text, with those in ``found``: ``256 * position + class`` of rare words."""
+    rows = []
+    for known, places in zip(classes, found, strict=True):
+        if not places.is_valid:
+            rows.append(known.as_py())
+            continue
+        sequence, own = np.frombuffer(known.as_py(), np.uint8).copy(), places.values.to_numpy()
+        sequence[own // 256] = own % 256
+        rows.append(sequence.tobytes())
+    return pa.array(rows, pa.binary())
 
-def _sequences(classes: pa.Array, found: pa.Array, start: int) -> Iterator[np.ndarray]:
+
+def _sequences(classes: pa.Array, start: int) -> Iterator[np.ndarray]:
     """The classes of each text, after that of a text's end."""
-    offsets = np.append(0, np.cumsum(found.value_lengths().to_numpy()))
-    places = found.flatten().to_numpy()
-    for i, known in enumerate(classes):
-        sequence = np.frombuffer(bytes([start]) + known.as_py(), np.uint8).astype(np.int64)
-        own = places[offsets[i] : offsets[i + 1]]
-        sequence[own // 256 + 1] = own % 256
-        yield sequence
+    for known in classes:
+        yield np.frombuffer(bytes([start]) + known.as_py(), np.uint8).astype(np.int64)
 
 
 def class_bigrams(sequences: DataFrame, model: ClassModel) -> DataFrame:
@@ -398,12 +440,12 @@ def class_bigrams(sequences: DataFrame, model: ClassModel) -> DataFrame:
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
         for batch in batches:
-            for s in _sequences(batch.column(0), batch.column(1), start):
+            for s in _sequences(batch.column(0), start):
                 total += np.bincount(s[:-1] * size + s[1:], minlength=size * size)
         pairs = np.flatnonzero(total)
         yield pa.record_batch([pa.array(pairs, pa.int32()), pa.array(total[pairs])], ["pair", "n"])
 
-    partial = sequences.select("classes", "found").mapInArrow(count_batches, "pair int, n long")
+    partial = sequences.select("classes").mapInArrow(count_batches, "pair int, n long")
     return partial.groupBy("pair").agg(F.sum("n").alias("n"))
 
 
@@ -417,20 +459,24 @@ def score_documents(spark: SparkSession, docs: DataFrame, model: ClassModel, wor
     - A word never seen has count 0 and the class of its last two bytes.
     - Rows that repeat a ``doc_id`` are scored one by one.
     """
+    return score_sequences(class_sequences(spark, docs, model, words), model)
+
+
+def score_sequences(sequences: DataFrame, model: ClassModel) -> DataFrame:
     start = int(model.class_of[model.units.of(END)])
     chance = model.step - model.mass
 
     @F.arrow_udf("double")
-    def steps(classes: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([float(chance[s[:-1], s[1:]].sum()) for s in _sequences(classes, found, start)], pa.float64())
+    def steps(classes: pa.Array) -> pa.Array:
+        return pa.array([float(chance[s[:-1], s[1:]].sum()) for s in _sequences(classes, start)], pa.float64())
 
     norm = F.log10(F.lit(float(model.n_tokens + model.n_words + 1)))
-    return class_sequences(spark, docs, model, words).select(
+    return sequences.select(
         "doc_id",
         "n_tokens",
         "n_known",
         (F.col("base") - F.col("n_tokens") * norm).alias("base_score"),
-        (F.col("within") + steps("classes", "found")).alias("score"),
+        (F.col("within") + steps("classes")).alias("score"),
     )
 
 
@@ -438,8 +484,11 @@ def fluency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its log10 probability; a seventh of the documents is held out from training."""
     docs = read_documents(spark, tables_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    model, words = fit(spark, docs.where(~held_out))
-    return score_documents(spark, docs, model, words).select(
+    model, words = learn_words(spark, docs.where(~held_out))
+    # All texts become classes once, for learning the steps as well as for the scores.
+    sequences = class_sequences(spark, docs, model, words)
+    learn_steps(model, sequences.where(~held_out))
+    return score_sequences(sequences, model).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
