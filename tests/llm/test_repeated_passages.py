@@ -60,3 +60,10 @@ def test_missing_ids_and_empty_table(spark):
     assert result.columns == ["doc_id", "text", "kept", "n_bytes", "n_removed", "n_spans"]
     assert sorted((r.doc_id or 0, r.n_removed) for r in result.collect()) == [(0, 0), (1, 258), (1, 258)]
     assert remove_repeated_passages(spark, docs.limit(0)).collect() == []
+
+
+def test_texts_that_share_an_id(spark):
+    passage = "".join(map(chr, range(40, 126))) * 3
+    rows = [(1, "short", "x"), (1, "a" * 50 + passage + "b" * 300, "x"), (2, "c" * 90 + passage + "d", "x")]
+    found = remove_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA)).where("doc_id = 2").first()
+    assert (found.n_removed, found.n_spans, bytes(found.kept)) == (258, 1, b"c" * 90 + b"d")
