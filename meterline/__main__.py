@@ -122,7 +122,7 @@ def main(argv: list[str] | None = None) -> None:
     report = sub.add_parser("report", help="write one report of a table folder to Parquet")
     report.add_argument("name")
     report.add_argument("--tables", required=True)
-    report.add_argument("--out", required=True)
+    report.add_argument("--out", required=True, help="folder to make; it must not exist yet")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"meterline-{args.command}").getOrCreate()
@@ -203,7 +203,7 @@ def main(argv: list[str] | None = None) -> None:
         reports = _reports()
         if args.name not in reports:
             parser.error(f"unknown report {args.name}; known: {', '.join(sorted(reports))}")
-        reports[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        reports[args.name](spark, args.tables).write.parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from meterline.functions.time import hour_fields
 from meterline.session import is_directory
 from meterline.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, EVENT_COLUMNS, PARTITION_COLUMNS
+from meterline.sinks.tables import CURRENT, FILE, PUBLISHED, RUN_ID, every_row
 
-
-# Folder of an archive that lists the rewrites of its hours; Spark ignores it as data.
+# Folder of an archive that holds its rewritten hours; Spark ignores it as data.
 REWRITES = "_rewrites"
+# Folder of the rewritten hours that lists the first files each run takes the place of.
+REPLACED = "_replaced"
 # How archive files are written: with a filter that lets a search for a user's rows skip
 # row groups without them. The filter's size follows the number of users; by default it
 # would take a megabyte even in a file of a few rows.
@@ -35,14 +37,34 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive root written by the live job (or any table of its shape).
 
     The schema is given, so partition values are read as INT and an empty
-    archive still has its columns. A stream's archive is read by the stream's log of finished
-    files. That log does not know rewritten hours, so an archive that has some is
-    read by its folders instead.
+    archive still has its columns. Rewritten hours (see :mod:`meterline.sinks.rewrites`)
+    are read as last rewritten, those of a historical copy as last compacted.
     """
-    reader = spark.read.schema(ARCHIVE_SCHEMA)
-    if is_directory(spark, f"{path}/{REWRITES}"):
-        reader, path = reader.option("basePath", path), f"{path}/{PARTITION_COLUMNS[0]}=*"
-    return reader.parquet(path).select(*ARCHIVE_COLUMNS)
+    if any(is_directory(spark, f"{runs}/{PUBLISHED}") for runs in (path, f"{path}/{REWRITES}")):
+        return every_archive_row(spark, path).where(CURRENT).select(*ARCHIVE_COLUMNS)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_COLUMNS)
+
+
+def every_archive_row(spark: SparkSession, path: str) -> DataFrame:
+    """All rows stored under an archive root, replaced ones included, with ``file`` and ``current``."""
+    if is_directory(spark, f"{path}/{PUBLISHED}"):
+        return every_row(spark, path, ARCHIVE_SCHEMA, batch_hour())
+    first = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    first = first.select(*ARCHIVE_COLUMNS, F.col("_metadata.file_path").alias(FILE))
+    rewrites = f"{path}/{REWRITES}"
+    if not is_directory(spark, f"{rewrites}/{PUBLISHED}"):
+        return first.withColumn(CURRENT, F.lit(True))
+    published = spark.read.schema(f"{RUN_ID} string").parquet(f"{rewrites}/{PUBLISHED}")
+    replaced = spark.read.schema(f"name string, {RUN_ID} string").parquet(f"{rewrites}/{REPLACED}")
+    replaced = replaced.join(published, RUN_ID, "left_semi").select("name").distinct()
+    first = first.withColumn("name", file_name()).join(replaced.withColumn(CURRENT, F.lit(False)), "name", "left")
+    first = first.select(*ARCHIVE_COLUMNS, FILE, F.coalesce(CURRENT, F.lit(True)).alias(CURRENT))
+    return first.union(every_row(spark, rewrites, ARCHIVE_SCHEMA, batch_hour()))
+
+
+def file_name() -> Column:
+    """A row's file below the archive root: four partition folders and the name."""
+    return F.substring_index(FILE, "/", -1 - len(PARTITION_COLUMNS))
 
 
 Hour = datetime | str | tuple[int, int, int, int]
@@ -120,13 +142,14 @@ def batch_hour(prefix: str = "") -> Column:
 def hour_file_counts(archive: DataFrame) -> DataFrame:
     """Per archive hour partition: the files holding it and its rows.
 
-    ``archive`` must be read straight from storage, since file names come from
-    the scan. Rows are first counted per (hour, file), which Spark combines
+    File names come from the ``file`` column of :func:`every_archive_row`, or else from the
+    scan, so other rows must be read straight from storage. Rows are first counted per (hour, file), which Spark combines
     map-side, so the result needs one row per file and hour, not per event.
     NULL partition values form their own group. Columns: year, month, day,
     hour, files, rows.
     """
-    per_file = archive.select(*PARTITION_COLUMNS, F.input_file_name().alias("file")).groupBy(
+    file = F.col(FILE) if FILE in archive.columns else F.input_file_name()
+    per_file = archive.select(*PARTITION_COLUMNS, file.alias("file")).groupBy(
         *PARTITION_COLUMNS, "file"
     ).agg(F.count(F.lit(1)).alias("rows"))
     return per_file.groupBy(*PARTITION_COLUMNS).agg(

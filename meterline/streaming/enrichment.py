@@ -2,8 +2,8 @@
 
 A stream-static join keeps the customer files it found when the query started. Here the
 join runs inside each micro-batch on a table that is read anew, so a customer loaded just before
-a batch counts in it. Every batch writes a folder of its own, which a replay after a failure
-writes again, so no record is lost or doubled.
+a batch counts in it. Every batch publishes its rows in one step, and a batch replayed after a
+failure takes the place of its first attempt, so no record is lost or doubled.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.operators.decode import decode_messages
 from meterline.operators.enrich import enrich_with_users
 from meterline.schemas import EVENT_SCHEMA, USER_DETAIL_COLUMNS, USER_SCHEMA
+from meterline.sinks.tables import BATCH_HOUR, current_rows, replace_hours
 from meterline.streaming.runner import start_foreach_batch
 
 
@@ -35,7 +37,9 @@ def start_enrichment(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         enriched = enrich_with_users(batch, read_users())
-        enriched.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        # The table is kept by micro-batch, as the hourly tables are by hour.
+        label = str(batch_id)
+        replace_hours(enriched.withColumn(BATCH_HOUR, F.lit(label)), path, [BATCH_HOUR], [label])
 
     return start_foreach_batch(
         decode_messages(messages), write, checkpoint, available_now=available_now, processing_time=processing_time
@@ -44,5 +48,6 @@ def start_enrichment(
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     """What :func:`start_enrichment` has written so far."""
-    schema = T.StructType([*EVENT_SCHEMA.fields, *(USER_SCHEMA[c] for c in USER_DETAIL_COLUMNS)])
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    columns = [*EVENT_SCHEMA.fields, *(USER_SCHEMA[c] for c in USER_DETAIL_COLUMNS)]
+    schema = T.StructType([*columns, T.StructField(BATCH_HOUR, T.StringType())])
+    return current_rows(spark, path, schema).drop(BATCH_HOUR)

@@ -64,7 +64,7 @@ def test_compaction_writes_one_file_per_hour_and_replaces_only_its_hours(spark,
     hour_dirs = glob.glob(os.path.join(history, "year=*", "month=*", "day=*", "hour=*"))
     assert hour_dirs
     for d in hour_dirs:
-        assert len(glob.glob(os.path.join(d, "*.parquet"))) == 1
+        assert len(glob.glob(os.path.join(d, "run_id=*", "*.parquet"))) == 1
     before = _multiset(read_history(spark, history))
     compact_hours(select_hours(archive, [HOUR]), history)
     assert _multiset(read_history(spark, history)) == before
@@ -94,7 +94,7 @@ def test_more_files_per_hour_keep_the_same_rows(spark, scratch):
     archive = read_usage_archive(spark, tables)
     history = os.path.join(scratch, "history")
     compact_hours(select_hours(archive, [HOUR]), history, files_per_hour=3)
-    files = glob.glob(os.path.join(history, "year=*", "month=*", "day=*", "hour=*", "*.parquet"))
+    files = glob.glob(os.path.join(history, "year=*", "month=*", "day=*", "hour=*", "run_id=*", "*.parquet"))
     assert 1 < len(files) <= 3
     assert _multiset(read_history(spark, history)) == _multiset(select_hours(archive, [HOUR]))
 
@@ -162,7 +162,7 @@ def test_each_hour_of_each_table_is_one_file(spark, scratch):
     run_hourly_batch(read_usage_archive(spark, tables), read_users(spark, tables), root, root + "_h")
     hour_dirs = glob.glob(os.path.join(root, "rollup=*", "batch_hour=*", "run_id=*"))
     assert hour_dirs and len({os.path.dirname(d) for d in hour_dirs}) == len(hour_dirs)
-    assert all(len(glob.glob(os.path.join(d, "*.parquet"))) == 1 for d in hour_dirs)
+    assert all(len(glob.glob(os.path.join(d, "run_id=*", "*.parquet"))) == 1 for d in hour_dirs)
 
 
 def test_results_are_the_same_instants_in_any_session_time_zone(spark):
@@ -226,16 +226,16 @@ def test_command_line_live_once_over_record_files(spark, scratch):
 def test_files_per_hour_match_the_files_on_disk(spark, scratch):
     from collections import Counter
 
-    from meterline.sources.archive import hour_file_counts
+    from meterline.sources.archive import every_archive_row, hour_file_counts
 
     tables = data_dir("sf0.001")
     history = os.path.join(scratch, "history")
     compact_hours(select_hours(read_usage_archive(spark, tables), None), history, files_per_hour=2)
     on_disk = Counter()
-    for f in glob.glob(os.path.join(history, "year=*", "month=*", "day=*", "hour=*", "*.parquet")):
+    for f in glob.glob(os.path.join(history, "year=*", "month=*", "day=*", "hour=*", "run_id=*", "*.parquet")):
         parts = dict(p.split("=") for p in f.split(os.sep) if "=" in p)
         on_disk[tuple(int(parts[k]) for k in ("year", "month", "day", "hour"))] += 1
-    report = hour_file_counts(read_history(spark, history)).collect()
+    report = hour_file_counts(every_archive_row(spark, history)).collect()
     assert {tuple(r[:4]): r["files"] for r in report} == dict(on_disk)
     assert sum(r["rows"] for r in report) == read_history(spark, history).count()
 
