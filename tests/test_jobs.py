@@ -263,3 +263,14 @@ def test_interleaved_runs_of_an_hour_leave_one_runs_rows(spark, scratch):
             seen = {(r.key, r.batch_hour) for r in current_rows(spark, root, schema).collect()}
             assert len({key for key, _ in seen}) == 1  # whatever the step, one run's rows
         assert [tuple(r) for r in current_rows(spark, root, schema).collect()] == [("last", hour)] * 2
+
+
+def test_any_number_of_hours_can_be_selected(spark):
+    from meterline.sources.archive import hours_predicate
+
+    # Misdated events fill hours of their own, each on another day.
+    hours = [(2026 + i // 336, 1 + i // 28 % 12, 1 + i % 28, i % 24) for i in range(20_000)]
+    rows = [hours[0], hours[-1], (2026, 1, 1, 1), (None, 1, 1, 0), (None,) * 4]
+    filed = spark.createDataFrame(rows, "year int, month int, day int, hour int")
+    assert _multiset(filed.where(hours_predicate(hours))) == sorted(rows[:2], key=repr)
+    assert filed.where(hours_predicate([*hours, (None,) * 4])).count() == 3
