@@ -379,3 +379,15 @@ def test_customers_loaded_before_a_micro_batch_count_in_it(spark, scratch):
         query.stop()
     found = read_enriched(spark, f"{scratch}/enriched").select("bytes", "email").collect()
     assert sorted(map(tuple, found)) == [(1, "old"), (3, "new"), (4, "b")]
+
+
+def test_overlapping_windows_keep_their_state_on_disk(spark, scratch, monkeypatch):
+    from meterline.plans import live_reports
+    from tests.support import data_dir
+
+    monkeypatch.setattr(live_reports, "run_folder", lambda *_: scratch)
+    assert live_reports.stream_quota_verdict_rolling_hourly(spark, data_dir("sf0.001")).count()
+    state = os.path.join(scratch, "checkpoints", "user_quotes_rolling_1h", "state")
+    # RocksDB keeps its snapshots as archives; state on the heap is saved as delta files.
+    assert glob.glob(os.path.join(state, "**", "*.zip"), recursive=True)
+    assert not glob.glob(os.path.join(state, "**", "*.delta"), recursive=True)
