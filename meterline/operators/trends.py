@@ -93,23 +93,28 @@ def outages(status: DataFrame) -> DataFrame:
 
 
 def outage_impact(status: DataFrame, events: DataFrame) -> DataFrame:
-    """Each outage with the distinct users and the bytes of events at its antenna meanwhile."""
-    found = outages(status)
+    """Each outage with the distinct users and the bytes of events at its antenna meanwhile.
+
+    An antenna's outages never overlap, so an event can only lie in the last one that began before it.
+    One pass over an antenna's outages and events in order of time finds it.
+    """
     latest = status.agg(F.max("timestamp").alias("latest"))  # one row
+    began = outages(status).select("id", F.col("started").alias("time"), F.struct("started", "ended").alias("began"))
     at = events.select(
-        F.col("antenna_id").alias("at"), event_time("timestamp").alias("time"), F.col("id").alias("user"), "bytes"
-    ).where(F.col("time").isNotNull())
-    during = (F.col("time") >= F.col("started")) & (
-        (F.col("time") < F.col("ended")) | (F.col("ended").isNull() & (F.col("time") <= F.col("latest")))
-    )
-    per_user = (
-        found.crossJoin(F.broadcast(latest))
-        .join(at, (F.col("id") == F.col("at")) & during)
-        .groupBy("id", "started", "user")
+        F.col("antenna_id").alias("id"), event_time("timestamp").alias("time"), F.col("id").alias("user"), "bytes"
+    ).where(F.col("id").isNotNull() & F.col("time").isNotNull())
+    # Rows of one instant count together, so an event sees an outage that begins with it.
+    so_far = Window.partitionBy("id").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    during = (F.col("time") < F.col("last.ended")) | (F.col("last.ended").isNull() & (F.col("time") <= F.col("latest")))
+    return (
+        began.unionByName(at, allowMissingColumns=True)
+        .withColumn("last", F.last("began", ignorenulls=True).over(so_far))
+        .where(F.col("last").isNotNull())
+        .crossJoin(F.broadcast(latest))
+        .where(F.col("began").isNotNull() | during)
+        # The row of the outage itself has no user and no bytes. It keeps outages without events.
+        .groupBy("id", "last.started", "last.ended", "user")
         .agg(F.sum("bytes").alias("bytes"))
-        .groupBy("id", "started")
+        .groupBy("id", "started", "ended")
         .agg(F.count("user").alias("users"), F.sum("bytes").alias("total_bytes"))
     )
-    return found.join(per_user, ["id", "started"], "left").select(
-        "id", "started", "ended", F.coalesce("users", F.lit(0)).alias("users"), "total_bytes"
-    )
