@@ -274,3 +274,25 @@ def test_any_number_of_hours_can_be_selected(spark):
     filed = spark.createDataFrame(rows, "year int, month int, day int, hour int")
     assert _multiset(filed.where(hours_predicate(hours))) == sorted(rows[:2], key=repr)
     assert filed.where(hours_predicate([*hours, (None,) * 4])).count() == 3
+
+
+def _made_ahead(monkeypatch):
+    """The folders that are made before a job commits, filled as jobs run."""
+    from meterline.sinks import tables as sink
+
+    made, make = set(), sink.make_local_folders
+
+    def record(spark, root, names):
+        names = list(names)
+        make(spark, root, names)
+        assert all(os.path.isdir(os.path.join(root, n)) for n in names)
+        made.update(os.path.join(root, n) for n in names)
+
+    monkeypatch.setattr(sink, "make_local_folders", record)
+    return made
+
+
+def test_folders_of_the_history_are_made_before_the_commit(spark, scratch, monkeypatch):
+    made = _made_ahead(monkeypatch)
+    compact_hours(select_hours(read_usage_archive(spark, data_dir("odd")), None), scratch)
+    assert made and made == set(glob.glob(os.path.join(scratch, "year=*", "month=*", "day=*", "hour=*")))
