@@ -296,3 +296,11 @@ def test_folders_of_the_history_are_made_before_the_commit(spark, scratch, monke
     made = _made_ahead(monkeypatch)
     compact_hours(select_hours(read_usage_archive(spark, data_dir("odd")), None), scratch)
     assert made and made == set(glob.glob(os.path.join(scratch, "year=*", "month=*", "day=*", "hour=*")))
+
+
+def test_folders_of_the_hourly_tables_are_made_before_the_commit(spark, scratch, monkeypatch):
+    made = _made_ahead(monkeypatch)
+    tables = data_dir("sf0.001")
+    run_hourly_batch(read_usage_archive(spark, tables), read_users(spark, tables), scratch, "unused", compact=False)
+    written = {os.path.dirname(d) for d in glob.glob(os.path.join(scratch, "rollup=*", "batch_hour=*", "run_id=*"))}
+    assert written and written <= made
