@@ -304,3 +304,30 @@ def test_folders_of_the_hourly_tables_are_made_before_the_commit(spark, scratch,
     run_hourly_batch(read_usage_archive(spark, tables), read_users(spark, tables), scratch, "unused", compact=False)
     written = {os.path.dirname(d) for d in glob.glob(os.path.join(scratch, "rollup=*", "batch_hour=*", "run_id=*"))}
     assert written and written <= made
+
+
+def test_listing_many_hours_takes_few_tasks(spark, scratch):
+    from meterline.session import list_in_few_tasks
+    from meterline.sources.archive import read_archive
+
+    for hour in range(100):
+        os.makedirs(f"{scratch}/year=2026/month=1/day={1 + hour // 24}/hour={hour % 24}")
+        os.makedirs(f"{scratch}/year={3000 + hour}/month=1/day=1/hour=0")  # misdated events
+    context, group = spark.sparkContext, os.path.basename(scratch)
+    context.setJobGroup(group, "listing")
+    try:
+        read_archive(spark, scratch)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * context.defaultParallelism
+
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "7")
+        list_in_few_tasks(spark)
+        assert spark.conf.get(setting) == "7"
+    finally:
+        spark.conf.set(setting, before)
