@@ -18,13 +18,12 @@ others are joined to the documents' rare words. A word never seen has the class
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -49,17 +48,22 @@ def tokens_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]  # both treat ASCII only
 
 
+def coded_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """``tokens_of`` many texts at once: the different tokens, the index of each token in them, and tokens per text."""
+    whole = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+    # Splitting after a last space gives the end, which is empty.
+    split = pc.ascii_split_whitespace(pc.binary_join_element_wise(whole, pc.if_else(pc.equal(whole, ""), "", " "), ""))
+    found = split.flatten().view(pa.binary()).dictionary_encode()
+    return found.dictionary, found.indices.to_numpy().astype(np.int64), split.value_lengths().to_numpy().astype(np.int64)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, n`` over all texts; each task sends one row per word and batch."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter = Counter()
-            for text in batch.column(0):
-                found.update(tokens_of(text.as_py()))
-            yield pa.record_batch(
-                [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"]
-            )
+            words, ids, _ = coded_tokens(batch.column(0))
+            yield pa.record_batch([words, pa.array(np.bincount(ids, minlength=len(words)), pa.int64())], ["word", "n"])
 
     partial = docs.select(text_bytes()).mapInArrow(count_batches, "word binary, n long")
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
@@ -78,6 +82,12 @@ class Units:
         known = self.words.get(word)
         return len(self.words) + zlib.crc32(word[-2:]) % ENDINGS if known is None else known
 
+    def of_each(self, words: pa.Array) -> np.ndarray:
+        known = pc.index_in(words, pa.array(self.words, pa.binary())).fill_null(-1).to_numpy()
+        endings = pc.binary_slice(words, -2).dictionary_encode()
+        group = np.array([zlib.crc32(e) % ENDINGS for e in endings.dictionary.to_pylist()], np.int64)
+        return np.where(known < 0, len(self.words) + group[endings.indices.to_numpy()], known)
+
 
 def unit_bigrams(docs: DataFrame, units: Units) -> DataFrame:
     """``u, v, n``: how often unit ``v`` follows unit ``u``; a text starts after an end."""
@@ -85,12 +95,8 @@ def unit_bigrams(docs: DataFrame, units: Units) -> DataFrame:
 
     def pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            index: dict[bytes, int] = defaultdict(count().__next__)
-            parts = [np.zeros(0, np.int64)]
-            for text in batch.column(0):
-                parts.append(np.array([*map(index.__getitem__, tokens_of(text.as_py()))], np.int64))
-            unit = np.array([units.of(w) for w in index], np.int64)
-            ids = unit[np.concatenate(parts)] if len(unit) else parts[0]
+            words, ids, _ = coded_tokens(batch.column(0))
+            ids = units.of_each(words)[ids]
             before = np.concatenate([[units.of(END)], ids[:-1]])[: len(ids)]
             pairs, n = np.unique(before * size + ids, return_counts=True)
             yield pa.record_batch(
@@ -207,13 +213,10 @@ def word_neighbours(docs: DataFrame, units: Units, class_of: np.ndarray, classes
     def near_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Fewer texts at a time bound the memory of a task.
         for texts in (b.column(0).slice(at, 2000) for b in batches for at in range(0, len(b), 2000)):
-            index: dict[bytes, int] = {END: 0}
-            parts = [np.zeros(1, np.int64)]
-            for text in texts:
-                tokens = tokens_of(text.as_py())
-                parts.append(np.array([index.setdefault(w, len(index)) for w in tokens], np.int64))
-            ids = np.concatenate(parts)
-            unit = np.array([units.of(w) for w in index], np.int64)
+            words, ids, _ = coded_tokens(texts)
+            # The last token is an end, which also stands before the first text.
+            ids = np.concatenate([ids[-1:], ids])
+            unit = units.of_each(words)
             kind, later = class_of[unit], unit >= len(units.words)
             first, second = ids[:-1], ids[1:]
             same = first == second
@@ -224,7 +227,7 @@ def word_neighbours(docs: DataFrame, units: Units, class_of: np.ndarray, classes
             near = pa.ListArray.from_arrays(
                 pa.array(np.append(starts, len(keys)), pa.int32()), pa.array(256 * n + keys % slots, pa.int64())
             )
-            yield pa.record_batch([pa.array(list(index), pa.binary()).take(pa.array(word)), near], ["word", "near"])
+            yield pa.record_batch([words.take(pa.array(word)), near], ["word", "near"])
 
     return docs.select(text_bytes()).mapInArrow(near_batches, "word binary, near array<long>")
 
@@ -291,8 +294,10 @@ class ClassModel:
     step: np.ndarray
     mass: np.ndarray
 
-    def find(self, word: bytes) -> tuple[int, int]:
-        return self.sent.get(word) or (0, int(self.class_of[self.units.of(word)]))
+    def find_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The count and class of each word; words that were not sent have count 0 and the class of their unit."""
+        n, kind = np.array([self.sent.get(w, (0, 0)) for w in words.to_pylist()], np.int64).reshape(-1, 2).T
+        return n, np.where(n == 0, self.class_of[self.units.of_each(words)], kind)
 
 
 def learn_words(
@@ -359,9 +364,9 @@ def class_sequences(spark: SparkSession, docs: DataFrame, model: ClassModel, wor
         "n_tokens long, n_known long, base double, within double, classes binary, rare array<struct<at int, word binary>>"
     )
     def sent_part(texts: pa.Array) -> pa.Array:
-        index: dict[bytes, int] = defaultdict(count().__next__)
-        documents = [np.array([*map(index.__getitem__, tokens_of(t.as_py()))], np.int64) for t in texts]
-        n, kind = np.array([model.find(w) for w in index], np.int64).reshape(-1, 2).T
+        words, tokens, lengths = coded_tokens(texts)
+        documents = np.split(tokens, np.cumsum(lengths)[:-1]) if len(texts) else []
+        n, kind = model.find_each(words)
         kind = kind.astype(np.uint8)
         base, within = np.log10(n + 1.0), np.log10(np.maximum(n, 1))
         rows, at = [], [np.zeros(0, np.int64)]
@@ -370,13 +375,8 @@ def class_sequences(spark: SparkSession, docs: DataFrame, model: ClassModel, wor
             rows.append(
                 (len(ids), len(ids) - len(at[-1]), float(base[ids].sum()), float(within[ids].sum()), kind[ids].tobytes())
             )
-        rare = [np.zeros(0, np.int64), *[ids[places] for ids, places in zip(documents, at[1:], strict=True)]]
         places = pa.StructArray.from_arrays(
-            [
-                pa.array(np.concatenate(at), pa.int32()),
-                pa.array(list(index), pa.binary()).take(pa.array(np.concatenate(rare))),
-            ],
-            ["at", "word"],
+            [pa.array(np.concatenate(at), pa.int32()), words.take(pa.array(tokens[n[tokens] == 0]))], ["at", "word"]
         )
         columns = list(zip(*rows, strict=True)) or [()] * 5
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
