@@ -306,6 +306,18 @@ def test_folders_of_the_hourly_tables_are_made_before_the_commit(spark, scratch,
     assert written and written <= made
 
 
+def test_the_hours_of_a_run_are_looked_up_once(spark, scratch, monkeypatch):
+    from meterline.plans import hourly_job
+
+    looked_up = []
+    monkeypatch.setattr(hourly_job, "archived_hours", lambda rows: looked_up.append(rows) or archived_hours(rows))
+    archive = read_usage_archive(spark, data_dir("sf0.001"))
+    history = os.path.join(scratch, "history")
+    run_hourly_batch(archive, read_users(spark, data_dir("sf0.001")), os.path.join(scratch, "tables"), history)
+    assert len(looked_up) == 1
+    assert _multiset(read_history(spark, history)) == _multiset(select_hours(archive, None))
+
+
 def test_listing_many_hours_takes_few_tasks(spark, scratch):
     from meterline.session import list_in_few_tasks
     from meterline.sources.archive import read_archive
